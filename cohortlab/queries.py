@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.plans import classifier, evaluation, samples
-from cohortlab.sources.tables import scored_samples
+from cohortlab.plans import classifier, evaluation, profile, samples
+from cohortlab.sources.tables import reference_stats, scored_samples
 
 
 def evaluation_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -101,3 +101,48 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     return classifier.compare_models(scored_samples(spark, base))
+
+
+def describe_features(spark: SparkSession, base: str) -> DataFrame:
+    return profile.describe_features(scored_samples(spark, base))
+
+
+def feature_moments(spark: SparkSession, base: str) -> DataFrame:
+    return profile.feature_moments(scored_samples(spark, base))
+
+
+def missing_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profile.missing_profile(scored_samples(spark, base))
+
+
+def site_vs_pooled(spark: SparkSession, base: str) -> DataFrame:
+    return profile.site_vs_pooled(scored_samples(spark, base))
+
+
+def class_drift(spark: SparkSession, base: str) -> DataFrame:
+    return profile.class_drift(scored_samples(spark, base), reference_stats(spark, base))
+
+
+def site_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per site, class and model feature: statistics and percent difference from the reference."""
+    return profile.site_drift(scored_samples(spark, base), reference_stats(spark, base)).drop("ref_sd")
+
+
+def drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return profile.drift_alerts(scored_samples(spark, base), reference_stats(spark, base))
+
+
+def box_stats(spark: SparkSession, base: str) -> DataFrame:
+    return profile.box_stats(scored_samples(spark, base))
+
+
+def feature_density(spark: SparkSession, base: str) -> DataFrame:
+    return profile.feature_density(scored_samples(spark, base))
+
+
+def cohort_flow(spark: SparkSession, base: str) -> DataFrame:
+    return profile.cohort_flow(scored_samples(spark, base))
+
+
+def demographics(spark: SparkSession, base: str) -> DataFrame:
+    return profile.demographics(scored_samples(spark, base))
