@@ -6,6 +6,7 @@ exploding each row into the sets it belongs to, and every metric is a grouped ag
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from cohortlab import spec
 from cohortlab.functions.columns import finite
 from cohortlab.operators.filters import cohort_eval, cutoff_top_class, keep_cohorts, keep_groups, prune_missing, with_prediction
-from cohortlab.operators.metrics import ovr_metrics
+from cohortlab.operators.bootstrap import replicate_counts, row_hash
+from cohortlab.operators.metrics import one_vs_rest_long, ovr_metrics, rate_columns
 from cohortlab.plans.prepared import EVAL_COLUMNS, clean_scored
 
 GRID_KEYS = ("cohort", "cutoff")
@@ -53,3 +55,55 @@ def evaluation_grid(scored: DataFrame) -> DataFrame:
     return m.filter(F.col("positives") > 0).select(
         "cohort", "cutoff", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1"
     )
+
+
+METRICS = ("auc", "accuracy", "precision", "recall", "f1")
+
+
+def bootstrap_replicates(
+    scored: DataFrame, replicates: int = spec.BOOTSTRAP_REPLICATES, seed: int = 7, min_class_rows: int = spec.MIN_CLASS_ROWS
+) -> DataFrame:
+    """Metrics per (cohort, cutoff, class, replicate) on Poisson-weighted resamples of the
+    evaluation rows; a class with under ``min_class_rows`` weighted rows in a replicate has null
+    metrics."""
+    rows = evaluation_rows(scored)
+    h = row_hash(seed, "cohort", "cutoff", "sample_id")
+    long = one_vs_rest_long(rows.withColumn("_h", h), [*GRID_KEYS, "_h"], predicted="predicted").withColumnRenamed("_h", "h")
+    present = keep_groups(long.filter("pos = 1"), [*GRID_KEYS, "class"], 1, strict=False).select(*GRID_KEYS, "class").distinct()
+    long = long.join(present, [*GRID_KEYS, "class"], "left_semi")
+    reps = replicate_counts(long, [*GRID_KEYS, "class"], replicates)
+    tn = F.col("n") - F.col("fp")
+    fn = F.col("p") - F.col("tp")
+    rates = rate_columns(F.col("tp"), F.col("fp"), fn, tn)
+    ok = F.col("p") >= min_class_rows
+    auc = F.when((F.col("p_auc") > 0) & (F.col("n_auc") > 0), F.col("num") / (F.col("p_auc") * F.col("n_auc")))
+    return reps.select(
+        *GRID_KEYS, "class", "replicate",
+        F.when(ok, auc).alias("auc"), *[F.when(ok, v).alias(k) for k, v in rates.items()],
+    )
+
+
+def bootstrap_evaluation(
+    scored: DataFrame, replicates: int = spec.BOOTSTRAP_REPLICATES, seed: int = 7, z: float = spec.Z_95
+) -> DataFrame:
+    """Per (cohort, cutoff, class, metric): bootstrap mean, population SD, the Monte Carlo band
+    mean -/+ z * sd / sqrt(B) (mc_low, mc_high), the 2.5% and 97.5% percentile interval (ci_low,
+    ci_high) and the number of replicates with a value. Each group holds at most B values, so the
+    exact percentile here is bounded."""
+    reps = bootstrap_replicates(scored, replicates, seed)
+    stacked = reps.select(
+        *GRID_KEYS, "class",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS])).alias("_m"),
+    ).select(*GRID_KEYS, "class", "_m.metric", "_m.value")
+    s = stacked.groupBy(*GRID_KEYS, "class", "metric").agg(
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("sd"),
+        F.percentile("value", [0.025, 0.975]).alias("_ci"),
+        F.count("value").alias("replicates"),
+    )
+    band = F.lit(z) * F.col("sd") / math.sqrt(replicates)
+    return s.select(
+        *GRID_KEYS, "class", "metric", "mean", "sd",
+        (F.col("mean") - band).alias("mc_low"), (F.col("mean") + band).alias("mc_high"),
+        F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), "replicates",
+    )

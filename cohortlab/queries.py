@@ -146,3 +146,8 @@ def cohort_flow(spark: SparkSession, base: str) -> DataFrame:
 
 def demographics(spark: SparkSession, base: str) -> DataFrame:
     return profile.demographics(scored_samples(spark, base))
+
+
+def bootstrap_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Bootstrap means and intervals of the evaluation grid metrics, 2000 resamples."""
+    return evaluation.bootstrap_evaluation(scored_samples(spark, base))
