@@ -5,9 +5,14 @@ add nothing of their own."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlab.plans import classifier, evaluation, profile, samples
-from cohortlab.sources.tables import reference_stats, scored_samples
+from cohortlab import spec
+from cohortlab.plans import classifier, cohort, evaluation, profile, samples
+from cohortlab.plans import labs as lab_ops
+from cohortlab.sources import fhir
+from cohortlab.sources.tables import fhir_resources, lab_observations, reference_stats, scored_samples
+from cohortlab.storage import write_side_table
 
 
 def evaluation_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -151,3 +156,106 @@ def demographics(spark: SparkSession, base: str) -> DataFrame:
 def bootstrap_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Bootstrap means and intervals of the evaluation grid metrics, 2000 resamples."""
     return evaluation.bootstrap_evaluation(scored_samples(spark, base))
+
+
+def fhir_flatten_conditions(spark: SparkSession, base: str) -> DataFrame:
+    return fhir.flatten_conditions(fhir_resources(spark, base))
+
+
+def fhir_flatten_patients(spark: SparkSession, base: str) -> DataFrame:
+    """Typed Patient columns; malformed Patient lines are written to a rejects table."""
+    raw = fhir_resources(spark, base)
+    write_side_table(spark, fhir.rejects(raw.filter(F.col("resource_type") == "Patient")), "patient_rejects")
+    return fhir.patients(raw).drop("deceased_flag")
+
+
+def latest_resource_version(spark: SparkSession, base: str) -> DataFrame:
+    return fhir.latest_versions(fhir_resources(spark, base))
+
+
+def earliest_condition(spark: SparkSession, base: str) -> DataFrame:
+    first = cohort.earliest_conditions(fhir.conditions(fhir_resources(spark, base)))
+    return first.select("patient_id", "condition_id", "encounter_id", "recorded_date", "condition_codes")
+
+
+def earliest_observation(spark: SparkSession, base: str) -> DataFrame:
+    labs = lab_observations(spark, base).filter(F.col("effective_date").isNotNull())
+    return lab_ops.earliest(labs.select(*lab_ops.LAB_COLUMNS)).select(
+        "encounter_id", "code", "observation_id", "effective_date", "value", "unit"
+    )
+
+
+def fallback_lab_codes(spark: SparkSession, base: str) -> DataFrame:
+    labs = lab_ops.dated(lab_observations(spark, base))
+    return lab_ops.with_fallbacks(labs).select("observation_id", "encounter_id", "code", "effective_date", "value", "from_fallback")
+
+
+def convert_lab_units(spark: SparkSession, base: str) -> DataFrame:
+    return lab_ops.convert_units(lab_observations(spark, base))
+
+
+def pivot_labs(spark: SparkSession, base: str) -> DataFrame:
+    return lab_ops.pivot_labs(lab_observations(spark, base))
+
+
+def label_from_codes(spark: SparkSession, base: str) -> DataFrame:
+    c = fhir.conditions(fhir_resources(spark, base))
+    code = cohort.collapse_codes(F.col("condition_codes"))
+    return c.select("condition_id", code.alias("code"), cohort.label_from_code(code).alias("label"))
+
+
+def collapse_condition_codes(spark: SparkSession, base: str) -> DataFrame:
+    c = fhir.conditions(fhir_resources(spark, base))
+    return c.select(
+        "condition_id",
+        F.size("condition_codes").cast("int").alias("n_codes"),
+        cohort.collapse_codes(F.col("condition_codes"), "smallest").alias("code_smallest"),
+        cohort.collapse_codes(F.col("condition_codes"), "none").alias("code_none"),
+    )
+
+
+def exclude_procedure_encounters(spark: SparkSession, base: str) -> DataFrame:
+    """Conditions without an excluded procedure; the encounter counts before, excluded and
+    after are written as a side table."""
+    raw = fhir_resources(spark, base)
+    c = fhir.conditions(raw)
+    excluded = cohort.excluded_encounters(fhir.procedures(raw))
+    kept = cohort.without_excluded(c, excluded)
+    write_side_table(spark, cohort.exclusion_counts(c, excluded), "exclusion_counts")
+    return kept.select("condition_id", "patient_id", "encounter_id")
+
+
+def key_overlap(spark: SparkSession, base: str) -> DataFrame:
+    raw = fhir_resources(spark, base)
+    c = fhir.conditions(raw)
+    excluded = cohort.excluded_encounters(fhir.procedures(raw))
+    return cohort.key_overlap(c, lab_observations(spark, base), excluded)
+
+
+def patient_age_at_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    raw = fhir_resources(spark, base)
+    return cohort.age_at_first_condition(fhir.conditions(raw), fhir.patients(raw))
+
+
+def fhir_cohort_build(spark: SparkSession, base: str) -> DataFrame:
+    """One labelled sample per patient from FHIR resources and lab results.
+
+    Side outputs: a rejects table of malformed lines and a null-count validation report per
+    stage. The samples are written partitioned by site and read back, which also cuts the plan.
+    """
+    raw = fhir_resources(spark, base)
+    labs = lab_observations(spark, base)
+    write_side_table(spark, fhir.rejects(raw), "fhir_rejects")
+    samples = cohort.cohort_samples(raw, labs)
+    path = write_side_table(spark, samples, "samples", partition_by="site")
+    written = spark.read.parquet(path)
+    report = cohort.validation_report(
+        {"conditions": fhir.conditions(raw), "labs": labs, "samples": written},
+        {
+            "conditions": ["condition_id", "patient_id", "encounter_id", "recorded_date"],
+            "labs": ["observation_id", "encounter_id", "code", "effective_date", "value"],
+            "samples": ["patient_id", "encounter_id", "site", "age", "sex", "label"],
+        },
+    )
+    write_side_table(spark, report, "validation_report")
+    return written.select("patient_id", "encounter_id", "site", "age", "sex", "label", *spec.LAB9)
