@@ -1,49 +1,46 @@
 """Display formatting for report tables.
 
 Numbers are rounded half away from zero from the exact binary value of the double, so 2.675
-(stored as 2.67499999...) prints as 2.67 and 0.125 (exact) prints as 0.13. The exact product
-``x * 10^d`` is split into a rounded product and its error term (Dekker's two-product), which
-decides the side of a tie without any decimal conversion.
+(stored as 2.67499999...) prints as 2.67 and 0.125 (exact) prints as 0.13. Spark's own
+``round`` and ``format_string`` round the shortest decimal form instead, so the text is made by
+an Arrow-batched pandas UDF using Python's exact ``Decimal``. It only ever runs on report rows
+(one per group of an aggregate), never on input rows.
 """
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-_SPLIT = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
+from pyspark.sql.types import StringType
 
 
-def _two_product(a: Column, b: float) -> tuple[Column, Column]:
-    """(p, e) with p = fl(a * b) and a * b = p + e exactly, for a constant b."""
-    p = a * F.lit(b)
-    c = a * F.lit(_SPLIT)
-    a_hi = c - (c - a)
-    a_lo = a - a_hi
-    cb = b * _SPLIT
-    b_hi = cb - (cb - b)
-    b_lo = b - b_hi
-    e = ((a_hi * F.lit(b_hi) - p) + a_hi * F.lit(b_lo) + a_lo * F.lit(b_hi)) + a_lo * F.lit(b_lo)
-    return p, e
+def _fixed_text(values: pd.Series, digits: pd.Series) -> pd.Series:
+    out = []
+    for v, d in zip(values, digits):
+        if v is None or pd.isna(v) or v in (float("inf"), float("-inf")):
+            out.append(None)
+            continue
+        q = Decimal(1).scaleb(-int(d))
+        r = Decimal(float(v)).quantize(q, rounding=ROUND_HALF_UP)
+        if r == 0:
+            r = abs(r)
+        out.append(f"{r:.{int(d)}f}")
+    return pd.Series(out, dtype=object)
 
 
-def round_half_away(x: Column, digits: int) -> Column:
-    """x rounded to ``digits`` decimals, half away from zero, on the exact value; null stays null."""
-    scale = float(10**digits)
-    ax = F.abs(x)
-    p, e = _two_product(ax, scale)
-    k = F.floor(p)
-    half = k + F.lit(0.5)
-    up = F.when(p > half, k + 1).when(p < half, k).when(e >= 0, k + 1).otherwise(k)
-    r = up.cast("double") / F.lit(scale)
-    return F.when(x.isNull(), F.lit(None).cast("double")).when((x < 0) & (r != 0), -r).otherwise(r)
+def fixed_text(values: Column, digits: Column) -> Column:
+    """Arrow-batched text of ``values`` with ``digits`` decimals (null stays null)."""
+    return F.pandas_udf(_fixed_text, StringType())(values, digits)
 
 
-def fixed(x: Column, digits: int, missing: str = "-") -> Column:
+def fixed(x: Column, digits: int | Column, missing: str = "-") -> Column:
     """Fixed-point text of x with ``digits`` decimals (exact half-away rounding), ``missing``
     when x is null or not finite."""
-    ok = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(ok, F.format_string(f"%.{digits}f", round_half_away(x, digits))).otherwise(F.lit(missing))
+    d = F.lit(digits) if isinstance(digits, int) else digits
+    return F.coalesce(fixed_text(x.cast("double"), d.cast("int")), F.lit(missing))
 
 
 def mean_sd(mean: Column, sd: Column, digits: int = 2) -> Column:

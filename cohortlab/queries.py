@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import spec
-from cohortlab.plans import classifier, cohort, evaluation, profile, samples
+from cohortlab.plans import classifier, cohort, evaluation, profile, results, samples, sheets
 from cohortlab.plans import labs as lab_ops
 from cohortlab.sources import fhir
-from cohortlab.sources.tables import fhir_resources, lab_observations, reference_stats, scored_samples
+from cohortlab.sources.tables import fhir_resources, lab_observations, reference_stats, result_cells, scored_samples, sheet_cells
 from cohortlab.storage import write_side_table
 
 
@@ -259,3 +259,50 @@ def fhir_cohort_build(spark: SparkSession, base: str) -> DataFrame:
     )
     write_side_table(spark, report, "validation_report")
     return written.select("patient_id", "encounter_id", "site", "age", "sex", "label", *spec.LAB9)
+
+
+def workbook_rows(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.workbook_rows(sheet_cells(spark, base))
+
+
+def parse_numeric_cells(spark: SparkSession, base: str) -> DataFrame:
+    c = sheets.clean_cells(sheet_cells(spark, base)).filter(F.col("column").isin("age", *spec.LAB9))
+    return c.select("sheet_row", "col_no", "site", "column", sheets.parse_number(F.col("cell"), F.col("site")).alias("number"))
+
+
+def recode_sex(spark: SparkSession, base: str) -> DataFrame:
+    c = sheets.clean_cells(sheet_cells(spark, base)).filter(F.col("column") == "sex")
+    return c.select("sheet_row", "site", sheets.recode_sex(F.col("cell"), F.col("site")).alias("sex"))
+
+
+def normalize_class_labels(spark: SparkSession, base: str) -> DataFrame:
+    c = sheets.clean_cells(sheet_cells(spark, base)).filter(F.col("column") == "class")
+    c = c.select("sheet_row", "site", sheets.normalize_label(F.col("cell")).alias("label")).filter(F.col("label").isNotNull())
+    return c.withColumn("code", sheets.class_code(F.col("label")))
+
+
+def sheet_column_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.coverage(sheet_cells(spark, base))
+
+
+def site_sheet_harmonization(spark: SparkSession, base: str) -> DataFrame:
+    """Typed samples from site spreadsheets. The per-site lab coverage check and the samples
+    (partitioned by site) are written as tables; the samples are read back from there."""
+    cells = sheet_cells(spark, base)
+    cov = sheets.coverage(cells).filter(F.col("column").isin(*spec.LAB9))
+    check = cov.groupBy("site").agg(F.min(F.col("present").cast("int")).cast("boolean").alias("all_labs_resolved"))
+    write_side_table(spark, check, "sheet_lab_check")
+    path = write_side_table(spark, sheets.harmonize(cells), "sheet_samples", partition_by="site")
+    return spark.read.parquet(path).select("sheet_row", "site", "ID", "age", "sex", "label", *spec.LAB9)
+
+
+def scan_result_cells(spark: SparkSession, base: str) -> DataFrame:
+    return results.decode(result_cells(spark, base))
+
+
+def performance_table(spark: SparkSession, base: str) -> DataFrame:
+    return results.performance_table(result_cells(spark, base))
+
+
+def site_performance_table(spark: SparkSession, base: str) -> DataFrame:
+    return results.site_performance_table(result_cells(spark, base))

@@ -112,3 +112,26 @@ MULTI_CLASS_WARNING = 0.3
 # Bootstrap defaults.
 BOOTSTRAP_REPLICATES = 2000
 Z_95 = 1.959964
+
+# Site spreadsheets. Header aliases after trimming and lower-casing -> canonical column.
+HEADER_ALIASES = {
+    "id": "ID",
+    "patient id": "ID",
+    "age": "age",
+    "age (years)": "age",
+    "sex": "sex",
+    "class": "class",
+    "diagnose": "class",
+    "diagnosis": "class",
+    "ldh_iu_l": "LDH_UI_L",
+    "ldh (u/l)": "LDH_UI_L",
+    "mchc_g_dl": "MCHC_g_L",
+    **{lab.lower(): lab for lab in LAB9},
+}
+SAMPLE_COLUMNS = ("ID", "age", "sex", "class") + LAB9
+# Sites writing '.' as the thousands separator (and ',' as the decimal mark).
+THOUSANDS_POINT_SITES = ("san_olivo", "tarnhollow", "porto_cereza")
+# Sites reporting MCHC in g/dl (times 10 gives g/L).
+MCHC_G_DL_SITES = ("marwick", "qirin")
+# Sites coding sex as 0 (Male) and 1 (Female).
+SEX_01_SITES = ("belmaro",)
