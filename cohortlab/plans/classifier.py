@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab import spec
@@ -169,3 +169,60 @@ def compare_models(scored: DataFrame) -> DataFrame:
     return join_on(m, delta, ["cohort", "class"]).select(
         "cohort", "model", "class", "auc", "accuracy", "precision", "recall", "f1", "auc_delta"
     )
+
+
+def cutoff_retention(scored: DataFrame) -> DataFrame:
+    """Rows kept, dropped and percent kept per (rule, cutoff, true class and 'all') under the
+    top-class rule (>= cutoff of the predicted class) and the any-class rule (> own cutoff)."""
+    from cohortlab.functions.columns import cutoff_lookup
+    from cohortlab.operators.filters import classes_over
+
+    df = with_all_group(with_prediction(labelled_scored(scored, columns=METRIC_COLUMNS)), "label")
+    flags = {}
+    for name in ("overall", "confident"):
+        flags[("top_class", name)] = F.col("top_p") >= cutoff_lookup(name, F.col("predicted"))
+        flags[("any_class", name)] = classes_over(name) > 0
+    wide = df.groupBy(F.col("label").alias("class")).agg(
+        F.count(F.lit(1)).alias("total"), *[F.count_if(c).alias(f"{r}__{n}") for (r, n), c in flags.items()]
+    )
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.lit(n).alias("cutoff"), F.col(f"{r}__{n}").alias("kept")) for (r, n) in flags
+    ]))
+    out = wide.select("class", "total", rows.alias("_r")).select("_r.rule", "_r.cutoff", "class", "total", "_r.kept")
+    return out.select(
+        "rule", "cutoff", "class", "total", "kept", (F.col("total") - F.col("kept")).alias("dropped"),
+        (F.col("kept") * 100.0 / F.col("total")).alias("pct_kept"),
+    )
+
+
+def rank_sites_by_score(scored: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Per (label, outcome), sites with more than ``min_rows`` rows ranked by mean own-class
+    score: correct predictions descending, missed ones ascending; ties by site."""
+    from cohortlab.functions.columns import class_score
+
+    df = with_prediction(labelled_scored(scored, columns=METRIC_COLUMNS))
+    df = df.select(
+        "label", "site", F.when(F.col("predicted") == F.col("label"), "true_positive").otherwise("false_negative").alias("outcome"),
+        class_score("label", score_columns()).alias("own_score"),
+    )
+    g = df.groupBy("label", "outcome", "site").agg(F.count(F.lit(1)).alias("n"), F.avg("own_score").alias("mean_score"))
+    g = g.filter(F.col("n") > min_rows)
+    key = F.when(F.col("outcome") == "true_positive", -F.col("mean_score")).otherwise(F.col("mean_score"))
+    w = Window.partitionBy("label", "outcome").orderBy(key, F.col("site"))
+    return g.select("label", "outcome", "site", "n", "mean_score", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def rank_sites_by_metric(scored: DataFrame, anchor: str = "AML") -> DataFrame:
+    """Sites ordered by the anchor class's AUC (descending, ties by name), sites without it last."""
+    a = ovr_auc(labelled_scored(scored, columns=METRIC_COLUMNS), ["site"])
+    per_site = a.groupBy("site").agg(F.max(F.when(F.col("class") == anchor, F.col("auc"))).alias("anchor_auc"))
+    w = Window.orderBy(F.col("anchor_auc").desc_nulls_last(), F.col("site"))
+    return per_site.select("site", "anchor_auc", F.row_number().over(w).cast("int").alias("position"))
+
+
+def complete_rows(scored: DataFrame) -> DataFrame:
+    """Rows once with label, age and all six scores present (current and base model)."""
+    df = scored.filter(
+        F.col("label").isin(*spec.CLASSES) & finite("age").isNotNull() & has_scores("p_") & has_scores("p_base_")
+    )
+    return clean_scored(df, METRIC_COLUMNS + tuple(f"p_base_{c}" for c in spec.CLASSES))

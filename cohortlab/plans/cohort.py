@@ -151,3 +151,70 @@ def age_at_first_condition(conditions: DataFrame, patients: DataFrame) -> DataFr
     out = first.join(patients.select("patient_id", "birth_date"), "patient_id", "left")
     as_of = F.to_date(F.col("recorded_date"))
     return out.select("patient_id", "birth_date", as_of.alias("as_of"), completed_years(F.col("birth_date"), as_of).alias("age"))
+
+
+def frequent_codes(conditions: DataFrame, cutoff: float = 0.005) -> DataFrame:
+    """Codes whose share of all (condition, code) pairs exceeds ``cutoff`` (a code counts once
+    per condition), with the mean list size over all conditions. The two totals are single
+    numbers read from one aggregate."""
+    totals = conditions.agg(
+        F.sum(F.size(F.array_distinct("condition_codes"))).alias("pairs"), F.avg(F.size("condition_codes")).alias("mean")
+    ).first()
+    pairs = totals["pairs"] or 0
+    counts = conditions.select(F.explode(F.array_distinct("condition_codes")).alias("code")).groupBy("code").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    share = F.col("n") / F.lit(float(pairs)) if pairs else F.lit(None).cast("double")
+    out = counts.select("code", "n", share.alias("share"), F.lit(totals["mean"]).cast("double").alias("mean_codes"))
+    return out.filter(F.col("share") > cutoff)
+
+
+def encounter_times(encounters: DataFrame, local_zone: str = "Europe/Berlin") -> DataFrame:
+    """Period ends as UTC instants and as local wall-clock time without zone; valid_period says
+    whether end >= start when both are present."""
+    def local(c):
+        return F.from_utc_timestamp(c, local_zone).cast("timestamp_ntz")
+
+    s, e = F.col("encounter_start"), F.col("encounter_end")
+    return encounters.select(
+        "encounter_id", s.alias("start_utc"), e.alias("end_utc"), local(s).alias("start_local"), local(e).alias("end_local"),
+        F.when(s.isNotNull() & e.isNotNull(), e >= s).alias("valid_period"),
+    )
+
+
+def labs_in_encounter(encounters: DataFrame, labs: DataFrame) -> DataFrame:
+    """Lab rows inside their encounter's period [start, end) (open-ended without an end).
+
+    An equi-join on encounter_id with a range condition; the lab side can hold one very large
+    encounter, which adaptive execution's skew-join handling splits across tasks."""
+    enc = encounters.select("encounter_id", "patient_id", "encounter_start", "encounter_end").filter(F.col("encounter_start").isNotNull())
+    j = labs.join(enc, "encounter_id")
+    inside = (F.col("effective_date") >= F.col("encounter_start")) & (
+        F.col("encounter_end").isNull() | (F.col("effective_date") < F.col("encounter_end"))
+    )
+    return j.filter(inside).select("patient_id", "encounter_id", "observation_id", "code", "effective_date", "value")
+
+
+def condition_encounters(raw: DataFrame) -> DataFrame:
+    """Distinct encounters referenced by any parsable Condition line (any version)."""
+    cond = fhir.parsed(raw, "Condition").filter(F.col("v").isNotNull())
+    enc = fhir.strip_ref(fhir.text("v", "$.encounter.reference"), "Encounter/")
+    return cond.select(enc.alias("encounter_id")).filter(F.col("encounter_id").isNotNull()).distinct()
+
+
+def null_report(tables: dict[str, tuple[DataFrame, Sequence[str]]], critical: dict[str, Sequence[str]]) -> DataFrame:
+    """Null counts per (table, field): 'error' when a critical field has nulls, 'warning' for
+    nulls elsewhere, else 'pass'. One aggregate per table."""
+    parts = []
+    for name, (df, fields) in tables.items():
+        wide = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f).isNull()).alias(f"n_{f}") for f in fields])
+        arr = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"n_{f}").alias("nulls")) for f in fields])
+        parts.append(wide.select(F.lit(name).alias("table"), "rows", F.explode(arr).alias("_f")).select("table", "_f.field", "rows", "_f.nulls"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    crit = F.lit(False)
+    for t, fs in critical.items():
+        crit = crit | ((F.col("table") == t) & F.col("field").isin(*fs))
+    grade = F.when((F.col("nulls") > 0) & crit, "error").when(F.col("nulls") > 0, "warning").otherwise("pass")
+    return out.select("table", "field", "rows", "nulls", grade.alias("grade"))

@@ -110,3 +110,23 @@ def pivot_labs(labs: DataFrame, columns: Sequence[str] = spec.LAB9) -> DataFrame
         else:
             aggs.append(main_v.alias(col))
     return first.groupBy("encounter_id").agg(*aggs)
+
+
+LATE_AFTER_DAYS = 7
+
+
+def quarantine_reasons(labs: DataFrame, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Rows once with the first quarantine reason (no_time, no_value, non_finite, late) or null,
+    and the unit trimmed and lower-cased. Clean and late rows belong in the lab table."""
+    cols = [*LAB_COLUMNS, "ingested_at"]
+    df = distinct_rows(labs, "observation_id", cols)
+    v = F.col("value")
+    late = F.col("ingested_at") > F.col("effective_date") + F.make_dt_interval(F.lit(late_days))
+    reason = (
+        F.when(F.col("effective_date").isNull(), "no_time")
+        .when(v.isNull(), "no_value")
+        .when(F.isnan(v) | (F.abs(v) == float("inf")), "non_finite")
+        .when(late, "late")
+    )
+    unit = F.lower(F.regexp_replace(F.col("unit"), r"(?U)^\s+|\s+$", ""))
+    return df.select("observation_id", "encounter_id", "code", "effective_date", "value", unit.alias("unit_norm"), reason.alias("reason"))

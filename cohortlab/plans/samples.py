@@ -103,3 +103,21 @@ def class_distribution(scored: DataFrame) -> DataFrame:
     return counts.join(totals, "site").select(
         "site", "label", "n", (F.col("n") * 100.0 / F.col("_site_n")).alias("pct")
     )
+
+
+def rule_flag_counts(batch: DataFrame) -> DataFrame:
+    """Hits per clinical rule (all rules, zeros included) and 'any', with the share of rows."""
+    from cohortlab.functions.columns import rule_hits
+
+    hits = rule_hits()
+    wide = batch.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(h).alias(f"_h{i}") for i, h in enumerate(hits)],
+        F.count_if(F.greatest(*[h.cast("int") for h in hits]) == 1).alias("_any"),
+    )
+    labels = [*spec.RULE_LABELS, "any"]
+    cols = [f"_h{i}" for i in range(len(hits))] + ["_any"]
+    arr = F.array(*[F.struct(F.lit(lbl).alias("label"), F.col(c).alias("hits")) for lbl, c in zip(labels, cols)])
+    return wide.select("_n", F.explode(arr).alias("_r")).select(
+        "_r.label", "_r.hits", F.when(F.col("_n") > 0, F.col("_r.hits") / F.col("_n")).alias("share")
+    )

@@ -4,14 +4,29 @@ add nothing of their own."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import spec
-from cohortlab.plans import classifier, cohort, evaluation, profile, results, samples, sheets
+from cohortlab.functions.columns import distinct_rows, finite
+from cohortlab.operators import trees
+from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, results, samples, sampling, sheets
 from cohortlab.plans import labs as lab_ops
 from cohortlab.sources import fhir
-from cohortlab.sources.tables import fhir_resources, lab_observations, reference_stats, result_cells, scored_samples, sheet_cells
+from cohortlab.sources.tables import (
+    fhir_resources,
+    lab_observations,
+    reference_stats,
+    result_cells,
+    scored_samples,
+    sheet_cells,
+    tree_nodes,
+    triage_batch,
+    triage_columns,
+)
+from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.storage import write_side_table
 
 
@@ -306,3 +321,151 @@ def performance_table(spark: SparkSession, base: str) -> DataFrame:
 
 def site_performance_table(spark: SparkSession, base: str) -> DataFrame:
     return results.site_performance_table(result_cells(spark, base))
+
+
+def tree_model_import(spark: SparkSession, base: str) -> DataFrame:
+    return trees.tree_structure(tree_nodes(spark, base))
+
+
+def score_trees(spark: SparkSession, base: str) -> DataFrame:
+    """Class probabilities from both stored models for each triage submission (the model
+    table is validated first and rejected on any structural defect)."""
+    batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
+    return trees.score(batch, tree_nodes(spark, base), "submission_id")
+
+
+def impute_median(spark: SparkSession, base: str) -> DataFrame:
+    return features.impute_median(scored_samples(spark, base), triage_batch(spark, base))
+
+
+def scale_standard(spark: SparkSession, base: str) -> DataFrame:
+    return features.scale_standard(scored_samples(spark, base), triage_batch(spark, base))
+
+
+def scale_robust(spark: SparkSession, base: str) -> DataFrame:
+    return features.scale_robust(scored_samples(spark, base))
+
+
+def anova_select(spark: SparkSession, base: str) -> DataFrame:
+    return features.anova_select(scored_samples(spark, base))
+
+
+def pca_project(spark: SparkSession, base: str) -> DataFrame:
+    return features.pca_project(scored_samples(spark, base))
+
+
+def pca_by_class(spark: SparkSession, base: str) -> DataFrame:
+    return features.pca_by_class(scored_samples(spark, base))
+
+
+def split_by_patient(spark: SparkSession, base: str) -> DataFrame:
+    return sampling.split_by_patient(scored_samples(spark, base))
+
+
+def split_by_prefix(spark: SparkSession, base: str) -> DataFrame:
+    return sampling.split_by_prefix(scored_samples(spark, base))
+
+
+def split_stratified(spark: SparkSession, base: str) -> DataFrame:
+    return sampling.split_stratified(scored_samples(spark, base))
+
+
+def cap_per_stratum(spark: SparkSession, base: str) -> DataFrame:
+    """At most five random confident-and-correct training rows per (label, site)."""
+    roles = samples.confidence_split(scored_samples(spark, base)).filter(F.col("role") == "train")
+    sites = scored_samples(spark, base).select("sample_id", "site").distinct()
+    train = roles.select("sample_id", "label").join(sites, "sample_id")
+    return sampling.cap_per_stratum(train).select("sample_id", "label", "site")
+
+
+def match_class_counts(spark: SparkSession, base: str) -> DataFrame:
+    rows = classifier.complete_rows(scored_samples(spark, base))
+    return sampling.match_class_counts(rows)
+
+
+def assign_row_ids(spark: SparkSession, base: str) -> DataFrame:
+    return sampling.assign_row_ids(triage_batch(spark, base))
+
+
+def pool_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return sampling.pool_cohorts(scored_samples(spark, base))
+
+
+def rank_sites_by_score(spark: SparkSession, base: str) -> DataFrame:
+    return classifier.rank_sites_by_score(scored_samples(spark, base))
+
+
+def rank_sites_by_metric(spark: SparkSession, base: str) -> DataFrame:
+    return classifier.rank_sites_by_metric(scored_samples(spark, base))
+
+
+def cutoff_retention(spark: SparkSession, base: str) -> DataFrame:
+    return classifier.cutoff_retention(scored_samples(spark, base))
+
+
+def rule_flag_counts(spark: SparkSession, base: str) -> DataFrame:
+    batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
+    return samples.rule_flag_counts(batch)
+
+
+def export_samples_by_site(spark: SparkSession, base: str) -> DataFrame:
+    return loading.export_by_site(spark, scored_samples(spark, base))
+
+
+def incremental_site_load(spark: SparkSession, base: str) -> DataFrame:
+    """Site-partitioned load of scored samples into a run-versioned table under the checkpoint
+    folder, adding only sites not loaded before."""
+    table = os.path.join(ensure_checkpoint_dir(spark), "scored_samples_by_site")
+    return loading.incremental_site_load(spark, scored_samples(spark, base), table)
+
+
+def frequent_diagnosis_codes(spark: SparkSession, base: str) -> DataFrame:
+    return cohort.frequent_codes(fhir.conditions(fhir_resources(spark, base)))
+
+
+def normalize_encounter_times(spark: SparkSession, base: str) -> DataFrame:
+    return cohort.encounter_times(fhir.encounters(fhir_resources(spark, base)))
+
+
+def encounter_lab_window(spark: SparkSession, base: str) -> DataFrame:
+    labs = lab_ops.dated(lab_observations(spark, base))
+    return cohort.labs_in_encounter(fhir.encounters(fhir_resources(spark, base)), labs)
+
+
+def fhir_lab_extract(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Lab rows of the cohort's lab codes for encounters that carry a Condition, optionally
+    within [start, end] (dates, inclusive)."""
+    labs = lab_observations(spark, base).filter(F.col("code").isin(*spec.LAB_CODES))
+    if start or end:
+        d = F.to_date(F.col("effective_date"))
+        if start:
+            labs = labs.filter(d >= F.lit(start).cast("date"))
+        if end:
+            labs = labs.filter(d <= F.lit(end).cast("date"))
+    labs = labs.join(cohort.condition_encounters(fhir_resources(spark, base)), "encounter_id", "left_semi")
+    cols = ["observation_id", "encounter_id", "code", "display", "unit", "effective_date", "value", "ingested_at"]
+    return distinct_rows(labs, "observation_id", cols).select(*cols)
+
+
+def fhir_validation_report(spark: SparkSession, base: str) -> DataFrame:
+    conds = fhir.flatten_conditions(fhir_resources(spark, base))
+    labs = distinct_rows(lab_observations(spark, base), "observation_id", lab_ops.LAB_COLUMNS)
+    labs = labs.withColumn("value", finite("value"))
+    return cohort.null_report(
+        {
+            "conditions": (conds, ["condition_id", "patient_id", "encounter_id", "recorded_date", "birth_date", "sex"]),
+            "labs": (labs, ["observation_id", "encounter_id", "code", "effective_date", "value", "unit"]),
+        },
+        {"conditions": ["encounter_id"], "labs": ["encounter_id", "value"]},
+    )
+
+
+def lab_ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Lab rows with their quarantine reason; the quarantined rows and the clean lab table
+    (clean and late rows) are written as tables."""
+    rows = lab_ops.quarantine_reasons(lab_observations(spark, base))
+    path = write_side_table(spark, rows, "lab_ingest")
+    written = spark.read.parquet(path)
+    write_side_table(spark, written.filter(F.col("reason").isNotNull() & (F.col("reason") != "late")), "lab_quarantine")
+    write_side_table(spark, written.filter(F.col("reason").isNull() | (F.col("reason") == "late")), "lab_clean")
+    return written

@@ -40,3 +40,24 @@ def tree_nodes(spark: SparkSession, base: str) -> DataFrame:
 
 def reference_stats(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "reference_stats")
+
+
+TRIAGE_FEATURES = (
+    "age",
+    "MCV_fL",
+    "PT_percent",
+    "LDH_UI_L",
+    "MCHC_g_L",
+    "WBC_G_L",
+    "Fibrinogen_g_L",
+    "Monocytes_G_L",
+    "Platelets_G_L",
+    "Lymphocytes_G_L",
+    "neutrophils_per_ul",
+    "neutrophil_ratio",
+)
+
+
+def triage_columns() -> list[str]:
+    """Columns of a triage submission used by scoring and screening."""
+    return ["submission_id", "site", "collected_at", "submitted_at", "sex", "category", *TRIAGE_FEATURES]

@@ -36,3 +36,29 @@ def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
 def write_side_table(spark: SparkSession, df: DataFrame, name: str, partition_by: str | list[str] | None = None) -> str:
     """Write a side output of a job to a fresh folder under the checkpoint folder."""
     return write_table(df, fresh_folder(spark, name), partition_by)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_runs(spark: SparkSession, table: str) -> list[str]:
+    """Run folders (``run=<id>``) of a run-versioned table that finished their commit, oldest first."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    runs = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("run=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            runs.append(name[len("run="):])
+    return sorted(runs)
+
+
+def new_run_id() -> str:
+    """Sortable id of a load run: UTC time, then a random suffix."""
+    import datetime
+
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
