@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortlab import spec
 from cohortlab.functions.columns import distinct_rows, finite
+from cohortlab.operators import outliers as outlier_ops
 from cohortlab.operators import trees
-from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, results, samples, sampling, sheets
+from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, results, samples, sampling, screening, sheets
 from cohortlab.plans import labs as lab_ops
 from cohortlab.sources import fhir
 from cohortlab.sources.tables import (
@@ -469,3 +470,67 @@ def lab_ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
     write_side_table(spark, written.filter(F.col("reason").isNotNull() & (F.col("reason") != "late")), "lab_quarantine")
     write_side_table(spark, written.filter(F.col("reason").isNull() | (F.col("reason") == "late")), "lab_clean")
     return written
+
+
+def fit_outlier_detectors(spark: SparkSession, base: str) -> DataFrame:
+    """Per class: training rows, forest size and LOF neighbours of the fitted detectors."""
+    return screening.detector_summary(spark, screening.fit_screen(scored_samples(spark, base)))
+
+
+def outliers_by_class(spark: SparkSession, base: str) -> DataFrame:
+    scored = scored_samples(spark, base)
+    return screening.own_class_outliers(scored, screening.fit_screen(scored))
+
+
+def outliers_all_classes(spark: SparkSession, base: str) -> DataFrame:
+    batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
+    return screening.all_class_outliers(batch, "submission_id", screening.fit_screen(scored_samples(spark, base)))
+
+
+def batch_outlier_triage(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction, per-class outlier screening, clinical rules and final flag with a reason for
+    each triage submission."""
+    batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
+    return screening.triage(batch, scored_samples(spark, base), tree_nodes(spark, base))
+
+
+def triage_summary(spark: SparkSession, base: str) -> DataFrame:
+    return screening.triage_summary(batch_outlier_triage(spark, base))
+
+
+def outlier_rate_by(spark: SparkSession, base: str) -> DataFrame:
+    return screening.outlier_rate_by(batch_outlier_triage(spark, base))
+
+
+def filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Correct and wrong predictions removed by the own-class outlier filter."""
+    scored = scored_samples(spark, base)
+    flags = screening.own_class_outliers(scored, screening.fit_screen(scored))
+    pred = samples.prediction_outcomes(scored).select("sample_id", (F.col("outcome") == "true_positive").alias("correct"))
+    return screening.filter_audit(flags.join(pred, "sample_id"))
+
+
+def lof_filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Correct and wrong predictions removed by the novelty LOF filter alone."""
+    scored = scored_samples(spark, base)
+    flags = screening.own_class_outliers(scored, screening.fit_screen(scored))
+    pred = samples.prediction_outcomes(scored).select("sample_id", (F.col("outcome") == "true_positive").alias("correct"))
+    return screening.filter_audit(flags.join(pred, "sample_id"), "lof_outlier")
+
+
+def isolation_forest_scores(spark: SparkSession, base: str, contamination: float = 0.1) -> DataFrame:
+    """Pooled isolation forest over all samples: score, fixed-threshold flag (< -0.5) and the
+    flag for the lowest ``contamination`` share (exact quantile of the scores)."""
+    rows = features.robust_scaled(scored_samples(spark, base))
+    s = outlier_ops.pooled_forest_scores(rows, "sample_id", list(spec.MODEL10))
+    from cohortlab.operators.quantiles import exact_percentiles
+
+    cut = exact_percentiles(s.withColumn("_g", F.lit(0)), ["_g"], "iso_score", {"q": contamination}).first()["q"]
+    return s.select(
+        "sample_id", F.col("iso_score").alias("score"), (F.col("iso_score") < -0.5).alias("outlier_fixed"),
+        (F.col("iso_score") < F.lit(cut)).alias("outlier_contamination"),
+    )
+
+
+def lof_novelty(spark: SparkSession, base: str) -> DataFrame:
+    return screening.lof_novelty(scored_samples(spark, base))
