@@ -149,9 +149,11 @@ def model_inputs(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
     return cols
 
 
-def score(df: DataFrame, nodes: DataFrame, key: str, classes: Sequence[str] = spec.CLASSES) -> DataFrame:
-    """(key, model_id, margin_<class>, p_<class>) for every row and model of the node table:
-    margins compiled from the validated model, probabilities by softmax."""
+def score(df: DataFrame, nodes: DataFrame, key: str, classes: Sequence[str] = spec.CLASSES, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, keep..., model_id, margin_<class>, p_<class>) for every row and model of the node
+    table: margins compiled from the validated model, probabilities by softmax. Works on
+    streaming input as well (a projection only)."""
+    keep = [c for c in keep if c != key]
     rows = validated_model(nodes)
     features = sorted({r["feature"] for r in rows if r["feature"] is not None})
     margins = margin_columns(rows, model_inputs(df, features))
@@ -159,15 +161,15 @@ def score(df: DataFrame, nodes: DataFrame, key: str, classes: Sequence[str] = sp
     # One column per (model, class) first, so each margin is its own generated method; the
     # per-model rows are then made from column references only.
     names = {(m, i): f"_m{mi}_{i}" for mi, m in enumerate(models) for i in range(len(classes))}
-    wide = df.select(key, *[margins.get(k, F.lit(0.0)).alias(v) for k, v in names.items()])
+    wide = df.select(key, *keep, *[margins.get(k, F.lit(0.0)).alias(v) for k, v in names.items()])
     per_model = [
         F.struct(F.lit(m).alias("model_id"), *[F.col(names[(m, i)]).alias(f"margin_{c}") for i, c in enumerate(classes)])
         for m in models
     ]
-    out = wide.select(key, F.explode(F.array(*per_model)).alias("_m")).select(key, "_m.*")
+    out = wide.select(key, *keep, F.explode(F.array(*per_model)).alias("_m")).select(key, *keep, "_m.*")
     top = F.greatest(*[F.col(f"margin_{c}") for c in classes])
     exps = {c: F.exp(F.col(f"margin_{c}") - top) for c in classes}
     total = sum(exps.values(), F.lit(0.0))
     return out.select(
-        key, "model_id", *[f"margin_{c}" for c in classes], *[(exps[c] / total).alias(f"p_{c}") for c in classes]
+        key, *keep, "model_id", *[f"margin_{c}" for c in classes], *[(exps[c] / total).alias(f"p_{c}") for c in classes]
     )

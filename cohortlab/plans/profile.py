@@ -240,3 +240,54 @@ def demographics(scored: DataFrame) -> DataFrame:
         F.col("mean").alias("age_mean"), F.col("sd").alias("age_sd"), F.col("median").alias("age_median"),
         F.col("min").alias("age_min"), F.col("max").alias("age_max"),
     )
+
+
+def characteristics_table(scored: DataFrame, reference: DataFrame) -> DataFrame:
+    """Feature x class table of reference and observed 'mean (SD)', 'median [q1-q3]' and
+    'missing n (p%)' text, with the observed mean and SD as numbers."""
+    from cohortlab.functions.formatting import fixed, mean_sd
+
+    drift = class_drift(scored, reference)
+    ref = reference.select("class", "feature", F.col("mean").alias("ref_mean"), F.col("sd").alias("ref_sd"))
+    long = _drift_long(scored, [])
+    miss = long.groupBy("class", "feature").agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("value").isNull()).alias("_miss"))
+    t = join_on(join_on(drift, ref, ["class", "feature"]), miss, ["class", "feature"])
+    median_iqr = F.when(
+        F.col("median").isNull(), F.lit("-")
+    ).otherwise(F.concat(fixed(F.col("median"), 2), F.lit(" ["), fixed(F.col("q1"), 2), F.lit("-"), fixed(F.col("q3"), 2), F.lit("]")))
+    pct = F.when(F.col("_rows") > 0, F.col("_miss") * 100.0 / F.col("_rows"))
+    missing = F.when(F.col("_rows").isNull(), F.lit("-")).otherwise(
+        F.concat(F.col("_miss").cast("string"), F.lit(" ("), fixed(pct, 1), F.lit("%)"))
+    )
+    return t.select(
+        "feature", "class", mean_sd(F.col("ref_mean"), F.col("ref_sd")).alias("reference"),
+        mean_sd(F.col("mean"), F.col("sd")).alias("observed"), median_iqr.alias("median_iqr"), missing.alias("missing"),
+        "mean", "sd",
+    )
+
+
+def site_comparison_table(scored: DataFrame, reference: DataFrame, cls: str = "AML", min_rows: int = spec.MIN_DRIFT_ROWS) -> DataFrame:
+    """For one class: 'mean (SD)' of each model feature per site, for all sites combined and
+    from the reference; '-' for sites under ``min_rows`` rows of the class."""
+    from cohortlab.functions.formatting import mean_sd
+
+    sites = scored.select("site").distinct()
+    long = _drift_long(scored.filter(F.col("label") == cls), ["site"]).drop("class")
+    long = long.filter(F.col("feature").isin(*spec.MODEL10))
+    both = long.withColumn("site", F.explode(F.array(F.col("site"), F.lit("Combined"))))
+    m = moments(both, ["site", "feature"])
+    grid = sites.unionByName(sites.sparkSession.createDataFrame([("Combined",)], "site string")).select(
+        "site", F.explode(F.array(*[F.lit(f) for f in spec.MODEL10])).alias("feature")
+    )
+    g = join_on(grid, m, ["site", "feature"])
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
+    ok = (rows >= min_rows) & (F.col("n") > 0)
+    obs = g.select(
+        "feature", F.col("site").alias("column"), rows.alias("rows"),
+        F.when(ok, mean_sd(F.col("mean"), F.col("sd"))).otherwise(F.lit("-")).alias("value"),
+    )
+    ref = reference.filter((F.col("class") == cls) & F.col("feature").isin(*spec.MODEL10)).select(
+        "feature", F.lit("Reference").alias("column"), F.lit(None).cast("long").alias("rows"),
+        mean_sd(F.col("mean"), F.col("sd")).alias("value"),
+    )
+    return obs.unionByName(ref)

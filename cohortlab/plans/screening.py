@@ -32,8 +32,8 @@ class Screen:
     def __init__(self, medians: dict, scaler: pp.Fitted, models: dict[str, dict], train_rows: dict[str, int]):
         self.medians, self.scaler, self.models, self.train_rows = medians, scaler, models, train_rows
 
-    def prepare(self, df: DataFrame, key: str) -> DataFrame:
-        rows = pp.with_model_features(df.select(key, *feat.RAW10, "WBC_G_L")).drop("WBC_G_L")
+    def prepare(self, df: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+        rows = pp.with_model_features(df.select(key, *keep, *feat.RAW10, "WBC_G_L")).drop("WBC_G_L")
         return pp.transform(pp.impute(rows, self.medians), self.scaler)
 
     def score(self, df: DataFrame, key: str) -> DataFrame:

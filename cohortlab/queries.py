@@ -23,11 +23,13 @@ from cohortlab.sources.tables import (
     result_cells,
     scored_samples,
     sheet_cells,
+    table_path,
     tree_nodes,
     triage_batch,
     triage_columns,
 )
 from cohortlab.session import ensure_checkpoint_dir
+from cohortlab.streaming import jobs as stream_jobs
 from cohortlab.storage import write_side_table
 
 
@@ -534,3 +536,30 @@ def isolation_forest_scores(spark: SparkSession, base: str, contamination: float
 
 def lof_novelty(spark: SparkSession, base: str) -> DataFrame:
     return screening.lof_novelty(scored_samples(spark, base))
+
+
+def characteristics_table(spark: SparkSession, base: str) -> DataFrame:
+    return profile.characteristics_table(scored_samples(spark, base), reference_stats(spark, base))
+
+
+def site_comparison_table(spark: SparkSession, base: str) -> DataFrame:
+    return profile.site_comparison_table(scored_samples(spark, base), reference_stats(spark, base))
+
+
+def triage_stream_rule_flags(spark: SparkSession, base: str) -> DataFrame:
+    return stream_jobs.triage_rule_flags(spark, table_path(base, "triage_batch"))
+
+
+def triage_stream_scores(spark: SparkSession, base: str) -> DataFrame:
+    return stream_jobs.triage_scores(spark, table_path(base, "triage_batch"), tree_nodes(spark, base))
+
+
+def lab_stream_earliest(spark: SparkSession, base: str) -> DataFrame:
+    return stream_jobs.lab_earliest(spark, table_path(base, "lab_observations"))
+
+
+def gated_prediction_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed triage submissions: prediction withheld only when every class's detectors
+    (fitted on the scored samples) flag the submission, with warnings."""
+    screen = screening.fit_screen(scored_samples(spark, base))
+    return stream_jobs.gated_predictions(spark, table_path(base, "triage_batch"), tree_nodes(spark, base), screen)

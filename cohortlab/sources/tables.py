@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base``; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base, name))
 
 
 def scored_samples(spark: SparkSession, base: str) -> DataFrame:
