@@ -226,3 +226,19 @@ def complete_rows(scored: DataFrame) -> DataFrame:
         F.col("label").isin(*spec.CLASSES) & finite("age").isNotNull() & has_scores("p_") & has_scores("p_base_")
     )
     return clean_scored(df, METRIC_COLUMNS + tuple(f"p_base_{c}" for c in spec.CLASSES))
+
+
+def balanced_comparison(scored: DataFrame, seed: int = 42) -> DataFrame:
+    """Metrics of the current model for children, adults, and adults drawn to the children's
+    class counts (repeated draws count as often as they are drawn)."""
+    from cohortlab.plans.sampling import match_class_counts
+
+    rows = with_prediction(complete_rows(scored))
+    child = rows.filter(F.col("age") < spec.ADULT_AGE).withColumn("cohort", F.lit("children"))
+    adult = rows.filter(F.col("age") >= spec.ADULT_AGE).withColumn("cohort", F.lit("adults"))
+    draws = match_class_counts(complete_rows(scored), seed).select("sample_id")
+    matched = draws.join(rows, "sample_id").withColumn("cohort", F.lit("adults_matched"))
+    cols = ["cohort", "label", "predicted", *[f"p_{c}" for c in spec.CLASSES]]
+    allrows = child.select(*cols).unionByName(adult.select(*cols)).unionByName(matched.select(*cols))
+    m = ovr_metrics(allrows, ["cohort"], min_class_rows=spec.MIN_CLASS_ROWS)
+    return m.select("cohort", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1")

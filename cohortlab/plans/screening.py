@@ -196,3 +196,35 @@ def lof_novelty(scored: DataFrame, threshold: float = spec.LOF_THRESHOLD) -> Dat
         s.select("sample_id", F.col("group").alias("predicted"), "lof_score", "lof_outlier"), ["sample_id", "predicted"], "left"
     )
     return j.select("sample_id", "predicted", F.col("lof_score").alias("score"), F.coalesce("lof_outlier", F.lit(False)).alias("outlier"))
+
+
+def predicted_class_outliers(scored: DataFrame, screen: Screen) -> DataFrame:
+    """Labelled samples with their predicted class and whether that class's detectors flag them
+    (routing by the predicted class, so the true label never picks the detector)."""
+    from cohortlab.operators.filters import with_prediction
+    from cohortlab.plans.prepared import METRIC_COLUMNS, labelled_scored
+
+    rows = with_prediction(labelled_scored(scored, columns=METRIC_COLUMNS))
+    s = screen.score(scored.filter(F.col("label").isin(*spec.CLASSES)).dropDuplicates(["sample_id"]), "sample_id")
+    s = s.select("sample_id", F.col("group").alias("predicted"), "outlier")
+    j = rows.join(s, ["sample_id", "predicted"], "left")
+    return j.withColumn("outlier", F.coalesce("outlier", F.lit(False)))
+
+
+def before_after_metrics(scored: DataFrame, screen: Screen, min_rows: int = spec.MIN_CLASS_ROWS) -> DataFrame:
+    """Per group ('all' and sites with at least ``min_rows`` rows), stage (before / after
+    removing outliers) and class: rows, positives, AUC and the share of the group's rows kept."""
+    from cohortlab.operators.filters import keep_groups
+    from cohortlab.operators.metrics import ovr_auc
+
+    rows = predicted_class_outliers(scored, screen)
+    per_site = keep_groups(rows, ["site"], min_rows, strict=False)
+    both = per_site.unionByName(rows.withColumn("site", F.lit("all")))
+    staged = both.withColumn(
+        "stage", F.explode(F.when(F.col("outlier"), F.array(F.lit("before"))).otherwise(F.array(F.lit("before"), F.lit("after"))))
+    )
+    auc = ovr_auc(staged, ["site", "stage"])
+    sizes = staged.groupBy("site", "stage").agg(F.count(F.lit(1)).alias("rows"))
+    before = sizes.filter(F.col("stage") == "before").select("site", F.col("rows").alias("_before"))
+    sizes = sizes.join(before, "site").withColumn("retained", F.col("rows") / F.col("_before")).drop("_before")
+    return auc.join(sizes, ["site", "stage"]).select("site", "stage", "class", "rows", "positives", "negatives", "auc", "retained")

@@ -563,3 +563,12 @@ def gated_prediction_stream(spark: SparkSession, base: str) -> DataFrame:
     (fitted on the scored samples) flag the submission, with warnings."""
     screen = screening.fit_screen(scored_samples(spark, base))
     return stream_jobs.gated_predictions(spark, table_path(base, "triage_batch"), tree_nodes(spark, base), screen)
+
+
+def balanced_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return classifier.balanced_comparison(scored_samples(spark, base))
+
+
+def before_after_metrics(spark: SparkSession, base: str) -> DataFrame:
+    scored = scored_samples(spark, base)
+    return screening.before_after_metrics(scored, screening.fit_screen(scored))
