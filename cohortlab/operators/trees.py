@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlab import spec
 from cohortlab.functions.columns import finite
@@ -173,3 +174,95 @@ def score(df: DataFrame, nodes: DataFrame, key: str, classes: Sequence[str] = sp
     return out.select(
         key, *keep, "model_id", *[f"margin_{c}" for c in classes], *[(exps[c] / total).alias(f"p_{c}") for c in classes]
     )
+
+
+def _tree_arrays(rows: dict[int, dict], features: Sequence[str]) -> dict:
+    """One tree as arrays indexed by node id (feature index -1 at leaves)."""
+    size = max(rows) + 1
+    fi = {f: i for i, f in enumerate(features)}
+    feat = np.full(size, -1, dtype=np.int64)
+    thr = np.zeros(size, dtype=np.float32)
+    yes, no, miss = (np.zeros(size, dtype=np.int64) for _ in range(3))
+    leaf, cover = np.zeros(size), np.zeros(size)
+    for n, r in rows.items():
+        cover[n] = r["cover"] or 0.0
+        if r["feature"] is None:
+            leaf[n] = r["leaf"]
+        else:
+            feat[n], thr[n] = fi[r["feature"]], np.float32(r["threshold"])
+            yes[n], no[n], miss[n] = int(r["yes"]), int(r["no"]), int(r["missing"])
+    return {"feat": feat, "thr": thr, "yes": yes, "no": no, "miss": miss, "leaf": leaf, "cover": cover}
+
+
+def _subset_values(t: dict, x: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """v(S) of one tree for every row (axis 0) and feature subset (axis 1): features in S follow
+    the row's path; any other split averages its children by cover."""
+
+    def walk(node: int) -> np.ndarray:
+        f = t["feat"][node]
+        if f < 0:
+            return np.full((x.shape[0], masks.shape[0]), t["leaf"][node])
+        vy, vn = walk(int(t["yes"][node])), walk(int(t["no"][node]))
+        col = x[:, f]
+        missing = np.isnan(col)
+        go_yes = np.where(missing, t["miss"][node] == t["yes"][node], col.astype(np.float32) < t["thr"][node])
+        follow = np.where(go_yes[:, None], vy, vn)
+        cy, cn = t["cover"][int(t["yes"][node])], t["cover"][int(t["no"][node])]
+        total = t["cover"][node] or (cy + cn) or 1.0
+        both = (cy * vy + cn * vn) / total
+        return np.where(masks[None, :, f], follow, both)
+
+    return walk(0)
+
+
+def shapley_weights(m: int) -> np.ndarray:
+    """|S|! (m - |S| - 1)! / m! for |S| = 0 .. m - 1."""
+    from math import factorial
+
+    return np.array([factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)])
+
+
+def shap_values(df: DataFrame, nodes: DataFrame, key: str, model_id: str = "base", features: Sequence[str] = spec.MODEL10,
+                classes: Sequence[str] = spec.CLASSES) -> DataFrame:
+    """Exact Shapley attributions (key, class, feature, phi, base_value) in margin space, by
+    enumerating the 2^m feature subsets of each tree with cover-weighted expectations. The model
+    is model-sized and broadcast; rows are processed in Arrow batches by ``mapInPandas``."""
+    rows = [r for r in validated_model(nodes) if r["model_id"] == model_id]
+    cover = {(r["class_index"], r["tree"], int(r["node"])): 0.0 for r in rows}
+    covers = nodes.filter(F.col("model_id") == model_id).select("class_index", "tree", "node", "cover").collect()
+    for c in covers:
+        cover[(c["class_index"], c["tree"], int(c["node"]))] = float(c["cover"])
+    per_tree: dict[tuple, dict[int, dict]] = {}
+    for r in rows:
+        r = dict(r, cover=cover[(r["class_index"], r["tree"], int(r["node"]))])
+        per_tree.setdefault((r["class_index"], r["tree"]), {})[int(r["node"])] = r
+    m = len(features)
+    arrays = {k: _tree_arrays(v, features) for k, v in per_tree.items()}
+    bc = df.sparkSession.sparkContext.broadcast(arrays)
+    weights = shapley_weights(m)
+    schema = StructType(
+        [StructField(key, StringType()), StructField("class", StringType()), StructField("feature", StringType()),
+         StructField("phi", DoubleType()), StructField("base_value", DoubleType())]
+    )
+    inputs = model_inputs(df, features)
+
+    def run(batches):
+        trees_ = bc.value
+        masks = ((np.arange(1 << m)[:, None] >> np.arange(m)[None, :]) & 1).astype(bool)
+        size = masks.sum(axis=1)
+        for pdf in batches:
+            x = pdf[list(features)].to_numpy(dtype=np.float64)
+            out = []
+            for ci, cname in enumerate(classes):
+                v = np.zeros((len(x), 1 << m))
+                for (cls, _t), t in trees_.items():
+                    if cls == ci:
+                        v += _subset_values(t, x, masks)
+                for j, fname in enumerate(features):
+                    without = np.flatnonzero(~masks[:, j])
+                    phi = ((v[:, without | (1 << j)] - v[:, without]) * weights[size[without]][None, :]).sum(axis=1)
+                    out.append(pd.DataFrame({key: pdf[key].to_numpy(), "class": cname, "feature": fname, "phi": phi, "base_value": v[:, 0]}))
+            yield pd.concat(out, ignore_index=True)
+
+    prepared = df.select(key, *[inputs[f].cast("double").alias(f) for f in features])
+    return prepared.mapInPandas(run, schema)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab import spec
@@ -572,3 +572,18 @@ def balanced_comparison(spark: SparkSession, base: str) -> DataFrame:
 def before_after_metrics(spark: SparkSession, base: str) -> DataFrame:
     scored = scored_samples(spark, base)
     return screening.before_after_metrics(scored, screening.fit_screen(scored))
+
+
+def tree_shap(spark: SparkSession, base: str) -> DataFrame:
+    batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
+    return trees.shap_values(batch, tree_nodes(spark, base), "submission_id")
+
+
+def shap_importance(spark: SparkSession, base: str, top: int = 12) -> DataFrame:
+    """Mean attribution per (class, feature) and features ranked by summed absolute class means."""
+    phi = tree_shap(spark, base)
+    per = phi.groupBy("class", "feature").agg(F.avg("phi").alias("mean_phi"), F.avg(F.abs("phi")).alias("mean_abs_phi"))
+    imp = per.groupBy("feature").agg(F.sum(F.abs("mean_phi")).alias("importance"))
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
+    ranked = imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank")).filter(F.col("rank") <= top)
+    return per.join(ranked, "feature").select("class", "feature", "mean_phi", "mean_abs_phi", "importance", "rank")
