@@ -17,7 +17,7 @@ from cohortlab.plans.sheets import normalize_label, parse_number, recode_sex
 
 def test_exact_percentiles_match_numpy_with_ties_and_groups(spark):
     rng = np.random.default_rng(1)
-    vals = {g: list(rng.integers(0, 7, size=n).astype(float)) for g, n in (("a", 1), ("b", 2), ("c", 57))}
+    vals = {g: [float(x) for x in rng.integers(0, 7, size=n)] for g, n in (("a", 1), ("b", 2), ("c", 57))}
     rows = [(g, v) for g, vs in vals.items() for v in vs] + [("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
