@@ -15,6 +15,7 @@ from cohortlab.operators import outliers as outlier_ops
 from cohortlab.operators import trees
 from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, results, samples, sampling, screening, sheets
 from cohortlab.plans import labs as lab_ops
+from cohortlab.plans import patients as patient_ops
 from cohortlab.sources import fhir
 from cohortlab.sources.tables import (
     fhir_resources,
@@ -587,3 +588,11 @@ def shap_importance(spark: SparkSession, base: str, top: int = 12) -> DataFrame:
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
     ranked = imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank")).filter(F.col("rank") <= top)
     return per.join(ranked, "feature").select("class", "feature", "mean_phi", "mean_abs_phi", "importance", "rank")
+
+
+def reconcile_patients(spark: SparkSession, base: str) -> DataFrame:
+    """Linked patient records merged into agreed demographics, one row per member; groups with
+    conflicting birth or death dates go to a rejects table."""
+    members, rejects = patient_ops.reconcile(fhir_resources(spark, base))
+    write_side_table(spark, rejects, "patient_group_rejects")
+    return members
