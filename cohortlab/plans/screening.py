@@ -228,3 +228,41 @@ def before_after_metrics(scored: DataFrame, screen: Screen, min_rows: int = spec
     before = sizes.filter(F.col("stage") == "before").select("site", F.col("rows").alias("_before"))
     sizes = sizes.join(before, "site").withColumn("retained", F.col("rows") / F.col("_before")).drop("_before")
     return auc.join(sizes, ["site", "stage"]).select("site", "stage", "class", "rows", "positives", "negatives", "auc", "retained")
+
+
+def complete_rows(scored: DataFrame, features: Sequence[str] = spec.FULL11) -> DataFrame:
+    """Distinct samples whose (unscaled) features are all present and finite, with their scores."""
+    from cohortlab.functions.columns import distinct_rows, finite, monocyte_percent, score_columns
+
+    raw = [f for f in features if f != "Monocytes_percent"]
+    keep = ["site", "label", *score_columns().values()]
+    rows = distinct_rows(scored, "sample_id", [*keep, *dict.fromkeys([*raw, "WBC_G_L"])])
+    typed = rows.select(
+        "sample_id", *keep, *[finite(f).alias(f) for f in raw],
+        *([monocyte_percent().alias("Monocytes_percent")] if "Monocytes_percent" in features else []),
+    )
+    return typed.dropna(subset=list(features))
+
+
+def lof_in_sample(scored: DataFrame, k: int = spec.LOF_NEIGHBOURS, threshold: float = spec.LOF_THRESHOLD) -> DataFrame:
+    """In-sample LOF of every complete sample among all other complete samples (unscaled)."""
+    from cohortlab.operators.neighbours import lof_in_sample as lof
+
+    return lof(complete_rows(scored), "sample_id", spec.FULL11, k, threshold)
+
+
+def pooled_outlier_filter(scored: DataFrame, contamination: float = 0.1, seed: int = 42) -> DataFrame:
+    """Complete samples kept for evaluation: rows flagged by a pooled isolation forest (lowest
+    ``contamination`` share of scores) or by in-sample LOF are dropped, as are incomplete rows."""
+    from cohortlab.operators.quantiles import exact_percentiles
+
+    rows = complete_rows(scored).checkpoint()
+    iso = od.pooled_forest_scores(rows, "sample_id", list(spec.FULL11), seed)
+    from cohortlab.operators.neighbours import lof_in_sample as lof
+
+    cut = exact_percentiles(iso.withColumn("_g", F.lit(0)), ["_g"], "iso_score", {"q": contamination}).first()["q"]
+    iso_flag = iso.select("sample_id", "iso_score", (F.col("iso_score") < F.lit(cut)).alias("iso_outlier"))
+
+    lof_flag = lof(rows, "sample_id", spec.FULL11).select("sample_id", F.col("score").alias("lof_score"), F.col("outlier").alias("lof_outlier"))
+    flagged = rows.join(iso_flag, "sample_id").join(lof_flag, "sample_id")
+    return flagged.filter(~F.col("iso_outlier") & ~F.col("lof_outlier")).drop("iso_outlier", "lof_outlier")

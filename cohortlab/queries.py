@@ -596,3 +596,14 @@ def reconcile_patients(spark: SparkSession, base: str) -> DataFrame:
     members, rejects = patient_ops.reconcile(fhir_resources(spark, base))
     write_side_table(spark, rejects, "patient_group_rejects")
     return members
+
+
+def lof_in_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Local outlier factor of every complete sample within the pooled table, itself excluded."""
+    return screening.lof_in_sample(scored_samples(spark, base))
+
+
+def pooled_outlier_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Complete samples left for evaluation after a pooled isolation forest (10% contamination)
+    and in-sample LOF drop the rows they flag."""
+    return screening.pooled_outlier_filter(scored_samples(spark, base))

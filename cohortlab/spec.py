@@ -37,6 +37,9 @@ MODEL10 = (
     "Platelets_G_L",
 )
 
+# Age, the nine labs and monocyte percentage: the unscaled features of pooled outlier screening.
+FULL11 = ("age",) + LAB9 + ("Monocytes_percent",)
+
 # Columns counted by the 20% missing-value rule: the nine labs plus monocyte percentage.
 PRUNE_COLUMNS = LAB9 + ("Monocytes_percent",)
 
