@@ -266,3 +266,88 @@ def pooled_outlier_filter(scored: DataFrame, contamination: float = 0.1, seed: i
     lof_flag = lof(rows, "sample_id", spec.FULL11).select("sample_id", F.col("score").alias("lof_score"), F.col("outlier").alias("lof_outlier"))
     flagged = rows.join(iso_flag, "sample_id").join(lof_flag, "sample_id")
     return flagged.filter(~F.col("iso_outlier") & ~F.col("lof_outlier")).drop("iso_outlier", "lof_outlier")
+
+
+def _fit_fold(pdf, features: Sequence[str], seed: int):
+    """Median imputer, standard scaler (population SD, 0 -> 1) and per-class detectors of one fold."""
+    import numpy as np
+
+    x = pdf[list(features)].to_numpy(dtype=np.float64)
+    with np.errstate(all="ignore"):
+        med = np.nanmedian(x, axis=0)
+    med = np.where(np.isnan(med), 0.0, med)
+    x = np.where(np.isnan(x), med, x)
+    mean, sd = x.mean(axis=0), x.std(axis=0)
+    sd = np.where(sd > 0, sd, 1.0)
+    z = (x - mean) / sd
+    keys = pdf["sample_id"].to_numpy()
+    models = {}
+    for c in sorted(pdf["label"].unique()):
+        rows = np.flatnonzero(pdf["label"].to_numpy() == c)
+        order = rows[np.argsort(keys[rows], kind="stable")]
+        forest = od.build_forest(z[order], od.FOREST_TREES, od.FOREST_SAMPLE, od._seed(seed, pdf["fold"].iloc[0], c))
+        models[c] = {"forest": forest, "lof": od.fit_lof(z[order], keys[order])}
+    return {"median": med, "mean": mean, "scale": sd, "models": models}
+
+
+def leave_one_site_out(scored: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Per held-out site and class ('all' for the whole site): rows, outliers, and correct and wrong
+    predictions before and removed. Each site is screened by detectors fitted on the other sites'
+    correctly predicted rows (any confidence), at most ``k`` per (class, site), with the imputer
+    and scaler of that fold; every row is judged by its own class's detectors."""
+    import base64
+    import pickle
+
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from cohortlab.operators.filters import with_prediction
+    from cohortlab.plans.prepared import labelled_scored
+
+    labelled = with_prediction(labelled_scored(scored)).select("sample_id", "site", "label", "predicted")
+    rows = feat.model_rows(scored, "sample_id").join(labelled, "sample_id")
+    correct = rows.filter(F.col("predicted") == F.col("label"))
+    train = cap_per_stratum(correct, ("label", "site"), k, seed=123)
+    sites = sorted(r["site"] for r in labelled.select("site").distinct().collect())
+    folds = train.withColumn("fold", F.explode(F.filter(F.array(*[F.lit(x) for x in sites]), lambda f: f != F.col("site"))))
+    schema = StructType([StructField("fold", StringType()), StructField("blob", StringType())])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        fitted = _fit_fold(pdf.sort_values("sample_id"), FEATURES, seed)
+        return pd.DataFrame([{"fold": pdf["fold"].iloc[0], "blob": base64.b64encode(pickle.dumps(fitted)).decode()}])
+
+    fitted = {r["fold"]: pickle.loads(base64.b64decode(r["blob"])) for r in folds.groupBy("fold").applyInPandas(fit, schema).collect()}
+    values = sum(
+        (m["lof"]["ref"].size if m["lof"] else 0) + m["forest"]["feature"].size * 5 for f in fitted.values() for m in f["models"].values()
+    )
+    if values > od.MAX_BROADCAST_VALUES:
+        raise ValueError(f"fold detectors hold {values} values, over the broadcast bound")
+    bc = scored.sparkSession.sparkContext.broadcast(fitted)
+
+    def screen(batches):
+        folds_ = bc.value
+        for pdf in batches:
+            out = np.zeros(len(pdf), dtype=bool)
+            for (site, label), idx in pdf.groupby(["site", "label"]).indices.items():
+                f = folds_.get(site)
+                if f is None or label not in f["models"]:
+                    continue
+                x = pdf[FEATURES].to_numpy(dtype=np.float64)[idx]
+                z = (np.where(np.isnan(x), f["median"], x) - f["mean"]) / f["scale"]
+                m = f["models"][label]
+                iso = od.forest_scores(m["forest"], z) < -0.5
+                lof = od.lof_scores(m["lof"], z) < spec.LOF_THRESHOLD if m["lof"] is not None else np.zeros(len(idx), bool)
+                out[idx] = iso | lof
+            yield pd.DataFrame({"sample_id": pdf["sample_id"], "outlier": out})
+
+    judged = rows.select("sample_id", "site", "label", *FEATURES).mapInPandas(screen, "sample_id string, outlier boolean")
+    flagged = labelled.join(judged, "sample_id").withColumn("correct", F.col("predicted") == F.col("label"))
+    stats = [
+        F.count(F.lit(1)).alias("rows"), F.count_if("outlier").alias("outliers"),
+        F.count_if("correct").alias("correct"), F.count_if(F.col("correct") & F.col("outlier")).alias("correct_removed"),
+        F.count_if(~F.col("correct")).alias("wrong"), F.count_if(~F.col("correct") & F.col("outlier")).alias("wrong_removed"),
+    ]
+    per_class = flagged.groupBy("site", F.col("label").alias("class")).agg(*stats)
+    per_site = flagged.groupBy("site").agg(*stats).withColumn("class", F.lit("all"))
+    return per_class.unionByName(per_site).withColumn("train_sites", F.lit(len(sites) - 1))

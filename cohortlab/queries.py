@@ -607,3 +607,8 @@ def pooled_outlier_filter(spark: SparkSession, base: str) -> DataFrame:
     """Complete samples left for evaluation after a pooled isolation forest (10% contamination)
     and in-sample LOF drop the rows they flag."""
     return screening.pooled_outlier_filter(scored_samples(spark, base))
+
+
+def leave_one_site_out(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: outlier audit of its samples under detectors fitted on all other sites."""
+    return screening.leave_one_site_out(scored_samples(spark, base))
