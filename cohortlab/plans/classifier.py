@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab import spec
-from cohortlab.functions.columns import finite, score_columns
+from cohortlab.functions.columns import finite, monocyte_percent, score_columns
 from cohortlab.operators.filters import cohort_eval, cutoff_any_class, keep_groups, with_prediction
 from cohortlab.operators.metrics import confusion_counts, ovr_auc, ovr_metrics, rate_columns, roc_points, running_rates, safe_ratio
 from cohortlab.operators.ordered import join_on
@@ -242,3 +242,43 @@ def balanced_comparison(scored: DataFrame, seed: int = 42) -> DataFrame:
     allrows = child.select(*cols).unionByName(adult.select(*cols)).unionByName(matched.select(*cols))
     m = ovr_metrics(allrows, ["cohort"], min_class_rows=spec.MIN_CLASS_ROWS)
     return m.select("cohort", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1")
+
+
+def retrain_and_compare(scored: DataFrame, adult_age: float = spec.ADULT_AGE, rounds: int = 100, seed: int = 42) -> DataFrame:
+    """Retrain a softmax boosted-tree model on children (age < ``adult_age``) and compare it with
+    the current model's scores on the held-out 20%.
+
+    The labelled children are split 80/20 per class; trees (learning rate 0.1, depth 6, row and
+    column sampling 0.8) are fitted on the 80% and stop when the held-out log-loss has not
+    improved for 10 rounds, keeping the best round count. Per model ('current', 'retrained') and
+    class: rows, positives, AUC, accuracy, precision, recall and F1 on the held-out rows, with the
+    rounds kept and the held-out log-loss at that round.
+    """
+    from cohortlab.operators import boosting
+    from cohortlab.plans.sampling import split_stratified
+
+    feats = list(spec.FULL11)
+    raw = [f for f in feats if f != "Monocytes_percent"]
+    df = labelled_scored(scored, columns=METRIC_COLUMNS + tuple(f for f in raw if f != "age"))
+    df = df.filter(F.col("age") < adult_age).withColumn("Monocytes_percent", monocyte_percent())
+    code = F.lit(None).cast("int")
+    for c, i in spec.CLASS_CODE.items():
+        code = F.when(F.col("label") == c, F.lit(i)).otherwise(code)
+    df = df.withColumn("_y", code)
+    split = split_stratified(df.select("sample_id", "label"), p=0.8, seed=seed).select(
+        "sample_id", F.when(F.col("split") == "train", "train").otherwise("valid").alias("_role")
+    )
+    rows = df.join(split, "sample_id").checkpoint()
+    fitted, losses, best = boosting.train_softmax(rows, "sample_id", "_y", "_role", feats, len(spec.CLASSES), rounds=rounds, seed=seed)
+    held = rows.filter(F.col("_role") == "valid")
+    new = boosting.predict_proba(held.select("sample_id", "label", *feats), fitted, feats, spec.CLASSES).select(
+        "sample_id", "label", F.lit("retrained").alias("model"), *[f"s_{c}" for c in spec.CLASSES]
+    )
+    old = held.select("sample_id", "label", F.lit("current").alias("model"), *[F.col(f"p_{c}").alias(f"s_{c}") for c in spec.CLASSES])
+    long = with_prediction(old.unionByName(new), prefix="s_")
+    m = ovr_metrics(long, ["model"], scores=score_columns("s_"), min_class_rows=None)
+    loss = losses[best - 1] if losses else None
+    return m.select(
+        "model", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1",
+        F.lit(best).alias("rounds_kept"), F.lit(len(losses)).alias("rounds_run"), F.lit(loss).cast("double").alias("valid_logloss"),
+    )

@@ -612,3 +612,9 @@ def pooled_outlier_filter(spark: SparkSession, base: str) -> DataFrame:
 def leave_one_site_out(spark: SparkSession, base: str) -> DataFrame:
     """Per site: outlier audit of its samples under detectors fitted on all other sites."""
     return screening.leave_one_site_out(scored_samples(spark, base))
+
+
+def retrain_and_compare(spark: SparkSession, base: str) -> DataFrame:
+    """Children-only boosted-tree retraining with early stopping, compared with the current
+    model's scores on the held-out rows."""
+    return classifier.retrain_and_compare(scored_samples(spark, base))
