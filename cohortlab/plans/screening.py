@@ -182,20 +182,26 @@ def filter_audit(flags: DataFrame, outlier_col: str = "outlier") -> DataFrame:
 
 def lof_novelty(scored: DataFrame, threshold: float = spec.LOF_THRESHOLD) -> DataFrame:
     """Novelty LOF of each test row (confidence split) against the train rows of its predicted
-    class, on median-filled, standardised model features fitted on all train rows."""
+    class, on median-filled, standardised model features fitted on all train rows. The fitted
+    set grows with the table, so each class's neighbour search is the distributed exact one."""
+    from cohortlab.operators.neighbours import lof_novelty as novelty
+
     roles = samples.confidence_split(scored).select("sample_id", "label", "predicted", "role")
     rows = feat.model_rows(scored, "sample_id").join(roles, "sample_id")
     train = rows.filter(F.col("role") == "train")
     medians = pp.fit_medians(train)
     scaler = pp.fit_standard(pp.impute(train, medians))
-    prepared = pp.transform(pp.impute(rows, medians), scaler)
-    models = od.fit_detectors(prepared.filter(F.col("role") == "train"), "label", "sample_id", FEATURES, forests=False)
+    prepared = pp.transform(pp.impute(rows, medians), scaler).checkpoint()
     test = prepared.filter(F.col("role") == "test")
-    s = od.score_rows(test, models, "sample_id", FEATURES, lof_threshold=threshold)
-    j = test.select("sample_id", "predicted").join(
-        s.select("sample_id", F.col("group").alias("predicted"), "lof_score", "lof_outlier"), ["sample_id", "predicted"], "left"
-    )
-    return j.select("sample_id", "predicted", F.col("lof_score").alias("score"), F.coalesce("lof_outlier", F.lit(False)).alias("outlier"))
+    parts = []
+    for c in spec.CLASSES:
+        fit_c = prepared.filter((F.col("role") == "train") & (F.col("label") == c))
+        parts.append(novelty(fit_c, test.filter(F.col("predicted") == c), "sample_id", FEATURES, spec.LOF_NEIGHBOURS, threshold))
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    j = test.select("sample_id", "predicted").join(scores, "sample_id", "left")
+    return j.select("sample_id", "predicted", "score", F.coalesce("outlier", F.lit(False)).alias("outlier"))
 
 
 def predicted_class_outliers(scored: DataFrame, screen: Screen) -> DataFrame:
