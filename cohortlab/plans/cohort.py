@@ -169,6 +169,33 @@ def frequent_codes(conditions: DataFrame, cutoff: float = 0.005) -> DataFrame:
     return out.filter(F.col("share") > cutoff)
 
 
+def top_labels(conditions: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` most frequent diagnosis codes over all conditions (each code of a list counts,
+    repeats too), ties by code, with each code's share of all codes and the mean number of codes
+    per condition. A ranked report: the limit is the point of it."""
+    totals = conditions.agg(F.sum(F.size("condition_codes")).alias("codes"), F.avg(F.size("condition_codes")).alias("mean")).first()
+    counts = conditions.select(F.explode("condition_codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.orderBy(F.col("n").desc(), F.col("code"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
+    codes = float(totals["codes"] or 0)
+    return ranked.select(
+        "rank", "code", "n", (F.col("n") / F.lit(codes) if codes else F.lit(None).cast("double")).alias("share"),
+        F.lit(totals["mean"]).cast("double").alias("mean_codes"),
+    )
+
+
+def in_date_range(df: DataFrame, column: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Rows whose ``column`` date lies in the closed interval [start, end] (either bound may be
+    open), rows without a date dropped, sorted by that date."""
+    d = F.to_date(F.col(column))
+    out = df.filter(d.isNotNull())
+    if start:
+        out = out.filter(d >= F.lit(start).cast("date"))
+    if end:
+        out = out.filter(d <= F.lit(end).cast("date"))
+    return out.orderBy(F.col(column), *[c for c in df.columns if c != column][:1])
+
+
 def encounter_times(encounters: DataFrame, local_zone: str = "Europe/Berlin") -> DataFrame:
     """Period ends as UTC instants and as local wall-clock time without zone; valid_period says
     whether end >= start when both are present."""

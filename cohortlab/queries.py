@@ -618,3 +618,18 @@ def retrain_and_compare(spark: SparkSession, base: str) -> DataFrame:
     """Children-only boosted-tree retraining with early stopping, compared with the current
     model's scores on the held-out rows."""
     return classifier.retrain_and_compare(scored_samples(spark, base))
+
+
+def bootstrap_replicates(spark: SparkSession, base: str) -> DataFrame:
+    """Metrics of every bootstrap replicate per cohort, cutoff and class (2000 resamples)."""
+    return evaluation.bootstrap_replicates(scored_samples(spark, base))
+
+
+def top_labels(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
+    """The most frequent diagnosis codes of the Condition resources, ranked, with shares."""
+    return cohort.top_labels(fhir.conditions(fhir_resources(spark, base)), top)
+
+
+def filter_date_range(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Flattened conditions recorded within [start, end] (inclusive dates), sorted by date."""
+    return cohort.in_date_range(fhir.flatten_conditions(fhir_resources(spark, base)), "recorded_date", start, end)

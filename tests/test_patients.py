@@ -62,3 +62,27 @@ def test_reconcile_groups_chains_and_rejects_conflicts(spark):
         "i": "death before birth",
         "j": "no birth date",
     }
+
+
+def test_top_labels_counts_every_code_and_ranks_ties_by_code(spark):
+    from cohortlab.plans.cohort import top_labels
+
+    rows = [("c1", ["C92.00", "C91.00"]), ("c2", ["C92.00"]), ("c3", []), ("c4", ["C91.00", "Z00", "C92.00"]), ("c5", ["Z00"])]
+    df = spark.createDataFrame(rows, "condition_id string, condition_codes array<string>")
+    got = [(r["rank"], r["code"], r["n"]) for r in top_labels(df, top=2).orderBy("rank").collect()]
+    assert got == [(1, "C92.00", 3), (2, "C91.00", 2)]
+    r = top_labels(df, top=5).filter("code = 'Z00'").first()
+    assert r["share"] == 2 / 7 and r["mean_codes"] == 7 / 5
+
+
+def test_date_range_is_closed_drops_undated_and_sorts(spark):
+    import datetime as dt
+
+    from cohortlab.plans.cohort import in_date_range
+
+    t = dt.datetime
+    rows = [("b", t(2020, 1, 5, 12)), ("a", t(2020, 1, 1)), ("c", None), ("d", t(2020, 1, 6)), ("e", t(2019, 12, 31, 23))]
+    df = spark.createDataFrame(rows, "id string, recorded_date timestamp")
+    got = [r["id"] for r in in_date_range(df, "recorded_date", "2020-01-01", "2020-01-05").collect()]
+    assert got == ["a", "b"]
+    assert [r["id"] for r in in_date_range(df, "recorded_date").collect()] == ["e", "a", "b", "d"]
