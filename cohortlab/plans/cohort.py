@@ -196,6 +196,38 @@ def in_date_range(df: DataFrame, column: str, start: str | None = None, end: str
     return out.orderBy(F.col(column), *[c for c in df.columns if c != column][:1])
 
 
+def patient_timeline(raw: DataFrame, labs: DataFrame) -> DataFrame:
+    """(patient_id, resource, resource_id, at): every dated Condition, Encounter and lab result of
+    each patient; lab rows reach their patient through their encounter."""
+    enc = fhir.encounters(raw)
+    cond = fhir.conditions(raw).select(
+        "patient_id", F.lit("Condition").alias("resource"), F.col("condition_id").alias("resource_id"), F.col("recorded_date").alias("at")
+    )
+    encs = enc.select("patient_id", F.lit("Encounter").alias("resource"), F.col("encounter_id").alias("resource_id"),
+                      F.col("encounter_start").alias("at"))
+    obs = labs.join(enc.select("encounter_id", "patient_id"), "encounter_id").select(
+        "patient_id", F.lit("Observation").alias("resource"), F.col("observation_id").alias("resource_id"), F.col("effective_date").alias("at")
+    )
+    return cond.unionByName(encs).unionByName(obs).filter(F.col("patient_id").isNotNull() & F.col("at").isNotNull())
+
+
+def rows_in_windows(timeline: DataFrame, windows: DataFrame, start_inclusive: bool = True, end_inclusive: bool = False) -> DataFrame:
+    """Timeline rows inside their patient's window(s) (patient_id, start, end): [start, end) by
+    default, a null bound is open. An equi-join on the patient with a range condition."""
+    lo = (F.col("at") >= F.col("start")) if start_inclusive else (F.col("at") > F.col("start"))
+    hi = (F.col("at") <= F.col("end")) if end_inclusive else (F.col("at") < F.col("end"))
+    j = timeline.join(windows.select("patient_id", "start", "end"), "patient_id")
+    return j.filter((F.col("start").isNull() | lo) & (F.col("end").isNull() | hi))
+
+
+def diagnosis_windows(conditions: DataFrame, days: int = 30) -> DataFrame:
+    """Per patient the window from the earliest dated condition to ``days`` days later."""
+    first = conditions.filter(F.col("patient_id").isNotNull() & F.col("recorded_date").isNotNull()).groupBy("patient_id").agg(
+        F.min("recorded_date").alias("start")
+    )
+    return first.withColumn("end", F.col("start") + F.make_interval(days=F.lit(days)))
+
+
 def encounter_times(encounters: DataFrame, local_zone: str = "Europe/Berlin") -> DataFrame:
     """Period ends as UTC instants and as local wall-clock time without zone; valid_period says
     whether end >= start when both are present."""

@@ -633,3 +633,11 @@ def top_labels(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
 def filter_date_range(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Flattened conditions recorded within [start, end] (inclusive dates), sorted by date."""
     return cohort.in_date_range(fhir.flatten_conditions(fhir_resources(spark, base)), "recorded_date", start, end)
+
+
+def patient_window(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Each patient's conditions, encounters and lab results in the first ``days`` days from the
+    earliest dated condition, [start, end)."""
+    raw = fhir_resources(spark, base)
+    timeline = cohort.patient_timeline(raw, lab_ops.dated(lab_observations(spark, base)))
+    return cohort.rows_in_windows(timeline, cohort.diagnosis_windows(fhir.conditions(raw), days))

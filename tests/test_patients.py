@@ -86,3 +86,23 @@ def test_date_range_is_closed_drops_undated_and_sorts(spark):
     got = [r["id"] for r in in_date_range(df, "recorded_date", "2020-01-01", "2020-01-05").collect()]
     assert got == ["a", "b"]
     assert [r["id"] for r in in_date_range(df, "recorded_date").collect()] == ["e", "a", "b", "d"]
+
+
+def test_rows_in_windows_half_open_with_open_bounds(spark):
+    import datetime as dt
+
+    from cohortlab.plans.cohort import rows_in_windows
+
+    t = dt.datetime
+    timeline = spark.createDataFrame(
+        [("p1", "Condition", "c1", t(2020, 1, 1)), ("p1", "Observation", "o1", t(2020, 1, 31)),
+         ("p1", "Observation", "o2", t(2020, 1, 30, 23)), ("p2", "Encounter", "e1", t(2019, 1, 1)),
+         ("p3", "Encounter", "e2", t(2021, 1, 1))],
+        "patient_id string, resource string, resource_id string, at timestamp",
+    )
+    windows = spark.createDataFrame(
+        [("p1", t(2020, 1, 1), t(2020, 1, 31)), ("p2", None, t(2019, 1, 2))], "patient_id string, start timestamp, end timestamp"
+    )
+    assert sorted(r["resource_id"] for r in rows_in_windows(timeline, windows).collect()) == ["c1", "e1", "o2"]
+    got = rows_in_windows(timeline, windows, start_inclusive=False, end_inclusive=True).collect()
+    assert sorted(r["resource_id"] for r in got) == ["e1", "o1", "o2"]
