@@ -149,3 +149,12 @@ def hash_unit(*parts: Column | str) -> Column:
     of partitioning, so seeded sampling gives the same rows on any cluster layout."""
     h = F.xxhash64(*[col_(p) for p in parts])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+def coalesce_equivalents(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
+    """Fill each column from its one equivalent column where it is null, then drop the
+    equivalents (``pairs`` maps column -> equivalent column)."""
+    alternates = set(pairs.values())
+    return df.select(
+        *[F.coalesce(F.col(c), F.col(pairs[c])).alias(c) if c in pairs else F.col(c) for c in df.columns if c not in alternates]
+    )

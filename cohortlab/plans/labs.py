@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import spec
-from cohortlab.functions.columns import distinct_rows, finite
+from cohortlab.functions.columns import coalesce_equivalents, distinct_rows, finite
 
 LAB_COLUMNS = ("observation_id", "encounter_id", "code", "effective_date", "value", "unit")
 
@@ -115,6 +115,25 @@ def pivot_labs(labs: DataFrame, columns: Sequence[str] = spec.LAB9) -> DataFrame
 LATE_AFTER_DAYS = 7
 
 
+def wide_lab_codes(labs: DataFrame) -> DataFrame:
+    """One row per encounter, one column per lab code: the earliest valid SI value. Primary codes
+    are named by their SI column, alternative codes keep their code as the column name."""
+    valid = labs.filter(F.col("effective_date").isNotNull() & finite("value").isNotNull() & F.col("code").isin(*spec.LAB_CODES))
+    first = earliest(valid.select(*LAB_COLUMNS)).withColumn("_si", F.col("value") * si_factor())
+    fallback = set(spec.FALLBACK_CODES.values())
+    cols = [
+        F.max(F.when(F.col("code") == c, F.col("_si"))).alias(c if c in fallback else target)
+        for c, (target, _, _) in spec.LAB_CODES.items()
+    ]
+    return first.groupBy("encounter_id").agg(*cols)
+
+
+def merged_lab_codes(labs: DataFrame) -> DataFrame:
+    """The wide per-code table with each alternative code merged into its primary lab column."""
+    pairs = {spec.LAB_CODES[p][0]: alt for p, alt in spec.FALLBACK_CODES.items()}
+    return coalesce_equivalents(wide_lab_codes(labs), pairs).select("encounter_id", *spec.LAB9)
+
+
 def quarantine_reasons(labs: DataFrame, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Rows once with the first quarantine reason (no_time, no_value, non_finite, late) or null,
     and the unit trimmed and lower-cased. Clean and late rows belong in the lab table."""

@@ -641,3 +641,9 @@ def patient_window(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     raw = fhir_resources(spark, base)
     timeline = cohort.patient_timeline(raw, lab_ops.dated(lab_observations(spark, base)))
     return cohort.rows_in_windows(timeline, cohort.diagnosis_windows(fhir.conditions(raw), days))
+
+
+def coalesce_equivalents(spark: SparkSession, base: str) -> DataFrame:
+    """Labs pivoted one column per code, then each alternative code merged into its primary lab
+    column where that is missing: the wide route to the same per-encounter lab table."""
+    return lab_ops.merged_lab_codes(lab_observations(spark, base))

@@ -48,3 +48,11 @@ def test_auc_negated_scores_give_complement(spark):
     b = {r["class"]: r["auc"] for r in ovr_auc(neg.repartition(7), []).collect()}
     for c in a:
         assert a[c] + b[c] == pytest.approx(1.0, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_wide_route_with_merged_codes_equals_the_lab_pivot(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    a = queries.coalesce_equivalents(spark, base)
+    b = queries.pivot_labs(spark, base).select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
