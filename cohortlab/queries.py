@@ -639,7 +639,8 @@ def patient_window(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
     """Each patient's conditions, encounters and lab results in the first ``days`` days from the
     earliest dated condition, [start, end)."""
     raw = fhir_resources(spark, base)
-    timeline = cohort.patient_timeline(raw, lab_ops.dated(lab_observations(spark, base)))
+    labs = lab_observations(spark, base).filter(F.col("effective_date").isNotNull())
+    timeline = cohort.patient_timeline(raw, distinct_rows(labs, "observation_id", ["encounter_id", "effective_date"]))
     return cohort.rows_in_windows(timeline, cohort.diagnosis_windows(fhir.conditions(raw), days))
 
 
