@@ -244,6 +244,12 @@ def balanced_comparison(scored: DataFrame, seed: int = 42) -> DataFrame:
     return m.select("cohort", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1")
 
 
+NODE_SCHEMA = (
+    "model_id string, class_index int, class string, tree int, node int, feature string, threshold double, "
+    "yes int, no int, missing int, leaf double, cover double"
+)
+
+
 def retrain_and_compare(scored: DataFrame, adult_age: float = spec.ADULT_AGE, rounds: int = 100, seed: int = 42) -> DataFrame:
     """Retrain a softmax boosted-tree model on children (age < ``adult_age``) and compare it with
     the current model's scores on the held-out 20%.
@@ -255,6 +261,7 @@ def retrain_and_compare(scored: DataFrame, adult_age: float = spec.ADULT_AGE, ro
     rounds kept and the held-out log-loss at that round.
     """
     from cohortlab.operators import boosting
+    from cohortlab.storage import write_side_table
     from cohortlab.plans.sampling import split_stratified
 
     feats = list(spec.FULL11)
@@ -270,6 +277,12 @@ def retrain_and_compare(scored: DataFrame, adult_age: float = spec.ADULT_AGE, ro
     )
     rows = df.join(split, "sample_id").checkpoint()
     fitted, losses, best = boosting.train_softmax(rows, "sample_id", "_y", "_role", feats, len(spec.CLASSES), rounds=rounds, seed=seed)
+    # The fitted model is kept as a node table (the layout imported models use) beside the job's
+    # other side outputs, so it can be scored again or compared later.
+    spark = scored.sparkSession
+    nodes = boosting.node_table(fitted, feats, spec.CLASSES, "retrained")
+    if len(nodes):
+        write_side_table(spark, spark.createDataFrame(nodes, NODE_SCHEMA), "retrained_model")
     held = rows.filter(F.col("_role") == "valid")
     new = boosting.predict_proba(held.select("sample_id", "label", *feats), fitted, feats, spec.CLASSES).select(
         "sample_id", "label", F.lit("retrained").alias("model"), *[f"s_{c}" for c in spec.CLASSES]
