@@ -64,3 +64,19 @@ def test_isolation_forest_scores_planted_outliers_lowest():
     s = od.forest_scores(forest, x)
     assert set(np.argsort(s)[:3]) == {300, 301, 302}
     assert (s[300:] < -0.5).all()
+
+
+def test_leave_one_site_out_counts_add_up(spark, small):
+    from cohortlab import queries
+
+    rows = queries.leave_one_site_out(spark, small).collect()
+    by_site = {}
+    for r in rows:
+        by_site.setdefault(r["site"], {})[r["class"]] = r
+        assert r["correct"] + r["wrong"] == r["rows"]
+        assert r["correct_removed"] + r["wrong_removed"] == r["outliers"] <= r["rows"]
+    for site, per in by_site.items():
+        whole = per.pop("all")
+        for k in ("rows", "outliers", "correct", "correct_removed", "wrong", "wrong_removed"):
+            assert whole[k] == sum(r[k] for r in per.values()), (site, k)
+    assert len(by_site) == rows[0]["train_sites"] + 1
