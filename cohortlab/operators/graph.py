@@ -1,10 +1,10 @@
-"""Connected components of an undirected edge table by iterated minimum-label propagation.
+"""Connected components of an undirected edge table by alternating star operations.
 
-Each vertex starts with its own id as label; every round, each vertex takes the smallest label
-among itself and its neighbours. The number of rounds is the longest shortest path in a
-component (link chains between records are short), each round is one join and one partially
-aggregated ``groupBy``, and the label table is checkpointed every round so the plan stays flat.
-Only vertices that appear in an edge take part; a vertex with no edge is its own component.
+A large star hangs every neighbour above a vertex on the smallest vertex near it; a small star does
+so with the vertex and its neighbours below it. Alternating them halves long chains again and
+again, so even a chain of thousands of links settles in a few passes, and the number of edges never
+grows. Each pass is checkpointed, which keeps plans short. Passes go on until no edge changes: then
+every vertex hangs on the smallest one of its component.
 """
 
 from __future__ import annotations
@@ -15,26 +15,38 @@ from pyspark.sql import functions as F
 from cohortlab.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) for every vertex of ``edges``; component = smallest vertex id in it."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+def _hang(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Edges (high, low) from each ``b`` of ``edges`` to the target ``m`` of its ``a``, without loops."""
+    return (
+        edges.join(targets, "a")
+        .filter(F.col("b") != F.col("m"))
+        .select(F.greatest("b", "m").alias("high"), F.least("b", "m").alias("low"))
     )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).withColumnRenamed("a", "vertex")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("vertex", "b").withColumnRenamed("label", "nl"), "b").groupBy("a").agg(
-            F.min("nl").alias("nl")
-        )
-        nxt = (
-            labels.join(offered.withColumnRenamed("a", "vertex"), "vertex", "left")
-            .select("vertex", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = nxt.filter(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(vertex, component) for every vertex of ``edges``; component = smallest vertex id in it.
+
+    Edges with a null end are ignored. A vertex that is only linked to itself is a component.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    ends = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
+    vertices = ends.select(F.col("high").alias("vertex")).union(ends.select("low")).distinct()
+    links = ends.filter("high != low")
+    before = None
+    while True:
+        down = links.select(F.col("high").alias("a"), F.col("low").alias("b"))
+        both = down.union(links.select("low", "high"))
+        near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        links = _hang(both.filter("b > a"), near).distinct()
+
+        down = links.select(F.col("high").alias("a"), F.col("low").alias("b"))
+        lowest = down.groupBy("a").agg(F.min("b").alias("m"))
+        links = _hang(down, lowest).union(lowest.select("a", "m")).distinct().checkpoint()
+        state = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+        if state == before:
+            break
+        before = state
+    hung = links.withColumnRenamed("high", "vertex")
+    return vertices.join(hung, "vertex", "left").select("vertex", F.coalesce("low", "vertex").alias("component"))
