@@ -63,10 +63,6 @@ def monocyte_percent(mono: str | Column = "Monocytes_G_L", wbc: str | Column = "
     return F.when(m.isNotNull() & (w > 0), m * 100.0 / w)
 
 
-def with_monocyte_percent(df: DataFrame, name: str = "Monocytes_percent") -> DataFrame:
-    return df.withColumn(name, monocyte_percent())
-
-
 def missing_count(columns: Sequence[str]) -> Column:
     """Number of the given columns that are null, NaN or infinite."""
     return sum((is_missing(c).cast("int") for c in columns), F.lit(0))

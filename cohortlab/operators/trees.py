@@ -35,48 +35,46 @@ STRUCTURE_SCHEMA = StructType(
 )
 
 
+def _depth(nodes: dict) -> int | None:
+    """Edges on the longest way from node 0 to a leaf via yes and no; children that are absent are
+    passed over. None without a root or if a node leads back to itself."""
+    deepest, done, stack = {}, object(), [(0, False)]
+    while stack:
+        node, left = stack.pop()
+        r = nodes.get(node)
+        if r is None:
+            continue
+        kids = [] if pd.isna(r.feature) else [int(k) for k in (r.yes, r.no) if not pd.isna(k) and int(k) in nodes]
+        if left:
+            deepest[node] = max((deepest[k] + 1 for k in kids), default=0)
+        elif node not in deepest:
+            deepest[node] = done
+            stack.append((node, True))
+            if any(deepest.get(k) is done for k in kids):
+                return None
+            stack += [(k, False) for k in kids if k not in deepest]
+    return deepest.get(0)
+
+
 def _check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
     """Size, leaves, depth and the first structural defect of one tree (a bounded group)."""
     nodes = {int(r.node): r for r in pdf.itertuples(index=False)}
     leaves = int(pdf["feature"].isna().sum())
+    splits = [r for r in nodes.values() if not pd.isna(r.feature)]
     defect = None
     if 0 not in nodes:
         defect = "no_root"
-    if defect is None:
-        for r in nodes.values():
-            if pd.isna(r.feature):
-                continue
-            kids = [r.yes, r.no, r.missing]
-            if any(pd.isna(k) or int(k) not in nodes for k in kids):
-                defect = "dangling_child"
-                break
-        if defect is None:
-            for r in nodes.values():
-                if not pd.isna(r.feature) and int(r.missing) not in (int(r.yes), int(r.no)):
-                    defect = "bad_missing"
-                    break
-        if defect is None:
-            for r in nodes.values():
-                if pd.isna(r.feature) and (r.leaf is None or pd.isna(r.leaf)):
-                    defect = "leaf_without_value"
-                    break
-    depth = None
-    if defect is None:
-        # Depth-first walk from the root; a node seen again on the current path is a cycle.
-        best, stack = 0, [(0, 0, frozenset([0]))]
-        while stack:
-            node, d, path = stack.pop()
-            r = nodes[node]
-            if pd.isna(r.feature):
-                best = max(best, d)
-                continue
-            for k in (int(r.yes), int(r.no)):
-                if k in path:
-                    defect = "cycle"
-                    stack = []
-                    break
-                stack.append((k, d + 1, path | {k}))
-        depth = best if defect is None else None
+    elif any(not pd.isna(k) and int(k) not in nodes for r in splits for k in (r.yes, r.no, r.missing)) or any(
+        pd.isna(r.yes) or pd.isna(r.no) for r in splits
+    ):
+        defect = "dangling_child"
+    elif any(pd.isna(r.missing) or int(r.missing) not in (int(r.yes), int(r.no)) for r in splits):
+        defect = "bad_missing"
+    elif any(pd.isna(r.feature) and pd.isna(r.leaf) for r in nodes.values()):
+        defect = "leaf_without_value"
+    depth = _depth(nodes)
+    if defect is None and depth is None:
+        defect = "cycle"
     first = pdf.iloc[0]
     return pd.DataFrame(
         [{

@@ -35,14 +35,14 @@ def label_from_code(code: Column, table: dict[str, Sequence[str]] = spec.DIAGNOS
 
 def earliest_conditions(conditions: DataFrame) -> DataFrame:
     """Per patient the condition with the smallest recorded_date (nulls last, ties by id); the
-    winner is dropped afterwards if it lacks an encounter or a date, so the patient has no row.
+    winner is dropped afterwards if it lacks an encounter, so the patient has no row.
 
     A patient holds few conditions, so the window partitions stay small, and
     ``row_number() = 1`` is planned as a group limit before the shuffle.
     """
     w = Window.partitionBy("patient_id").orderBy(F.col("recorded_date").asc_nulls_last(), F.col("condition_id"))
     first = conditions.filter(F.col("patient_id").isNotNull()).withColumn("_rn", F.row_number().over(w))
-    return first.filter((F.col("_rn") == 1) & F.col("encounter_id").isNotNull() & F.col("recorded_date").isNotNull()).drop("_rn")
+    return first.filter((F.col("_rn") == 1) & F.col("encounter_id").isNotNull()).drop("_rn")
 
 
 def excluded_encounters(procedures: DataFrame, codes: Sequence[str] = spec.EXCLUDED_PROCEDURES) -> DataFrame:

@@ -27,7 +27,8 @@ def export_by_site(spark: SparkSession, scored: DataFrame, fmt: str = "parquet",
     target = path or fresh_folder(spark, "samples_by_site")
     write_table(scored, target, partition_by="site", fmt=fmt)
     order = [SAMPLE_KEY, *[c for c in scored.columns if c != SAMPLE_KEY]]
-    back = spark.read.schema(scored.schema).format(fmt).load(target) if fmt != "parquet" else spark.read.parquet(target)
+    reader = spark.read.schema(scored.schema)
+    back = reader.option("header", fmt == "csv").format(fmt).load(target)
     return back.select(*order)
 
 

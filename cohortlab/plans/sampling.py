@@ -72,13 +72,13 @@ def cap_per_stratum(rows: DataFrame, by: Sequence[str] = ("label", "site"), k: i
 
 def match_class_counts(rows: DataFrame, seed: int = 42, adult_age: float = spec.ADULT_AGE) -> DataFrame:
     """Per label, as many adult draws as there are child rows: distinct adults when there are
-    enough, otherwise draws with replacement (uniform index by hash of (seed, label, draw))."""
+    enough, otherwise draws with replacement (uniform index by hash of (seed, label, draw)). A
+    child row's number within its label is its draw's number."""
     df = rows.withColumn("_child", F.col("age") < adult_age)
     counts = df.groupBy("label").agg(F.count_if("_child").alias("c"), F.count_if(~F.col("_child")).alias("a"))
     adults = _hash_positions(df.filter(~F.col("_child")).select("label", "sample_id"), ["label"], "sample_id", seed)
-    draws = counts.filter((F.col("c") > 0) & (F.col("a") > 0)).select(
-        "label", "a", "c", F.explode(F.sequence(F.lit(1), F.col("c").cast("int"))).alias("draw")
-    )
+    children = _hash_positions(df.filter("_child").select("label", "sample_id"), ["label"], "sample_id", seed)
+    draws = children.select("label", F.col("_pos").alias("draw")).join(counts.filter("a > 0"), "label")
     idx = F.when(F.col("a") >= F.col("c"), F.col("draw")).otherwise(
         F.floor(hash_unit(F.lit(seed), F.col("label"), F.col("draw")) * F.col("a")) + 1
     )

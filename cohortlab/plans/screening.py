@@ -24,6 +24,8 @@ from cohortlab.plans import samples
 from cohortlab.plans.sampling import cap_per_stratum
 
 FEATURES = list(spec.MODEL10)
+#: Rows of a site that one task screens, about.
+SCREENED_ROWS = 50_000
 
 
 class Screen:
@@ -204,6 +206,21 @@ def lof_novelty(scored: DataFrame, threshold: float = spec.LOF_THRESHOLD) -> Dat
     return j.select("sample_id", "predicted", "score", F.coalesce("outlier", F.lit(False)).alias("outlier"))
 
 
+def lof_filter_audit(scored: DataFrame, threshold: float = spec.LOF_THRESHOLD) -> DataFrame:
+    """Test rows kept and removed by the novelty LOF filter: one row per true class and correctness
+    of the prediction, and one for all (class 'all', correct null)."""
+    truth = samples.confidence_split(scored).select("sample_id", F.col("label").alias("class"))
+    rows = lof_novelty(scored, threshold).join(truth, "sample_id").withColumn("correct", F.col("predicted") == F.col("class"))
+    counted = (F.count(F.lit(1)).alias("total"), F.count_if("outlier").alias("removed"))
+    parts = rows.groupBy("class", "correct").agg(*counted)
+    whole = parts.agg(F.sum("total").alias("total"), F.sum("removed").alias("removed")).filter("total > 0")
+    every = parts.unionByName(whole.select(F.lit("all").alias("class"), F.lit(None).cast("boolean").alias("correct"), "total", "removed"))
+    return every.select(
+        "class", "correct", "total", "removed", (F.col("total") - F.col("removed")).alias("kept"),
+        (100 * F.col("removed") / F.col("total")).alias("removed_pct"),
+    )
+
+
 def predicted_class_outliers(scored: DataFrame, screen: Screen) -> DataFrame:
     """Labelled samples with their predicted class and whether that class's detectors flag them
     (routing by the predicted class, so the true label never picks the detector)."""
@@ -323,31 +340,31 @@ def leave_one_site_out(scored: DataFrame, k: int = 5, seed: int = 7) -> DataFram
         fitted = _fit_fold(pdf.sort_values("sample_id"), FEATURES, seed)
         return pd.DataFrame([{"fold": pdf["fold"].iloc[0], "blob": base64.b64encode(pickle.dumps(fitted)).decode()}])
 
-    fitted = {r["fold"]: pickle.loads(base64.b64decode(r["blob"])) for r in folds.groupBy("fold").applyInPandas(fit, schema).collect()}
-    values = sum(
-        (m["lof"]["ref"].size if m["lof"] else 0) + m["forest"]["feature"].size * 5 for f in fitted.values() for m in f["models"].values()
+    fitted = folds.groupBy("fold").applyInPandas(fit, schema).checkpoint()
+
+    # A site's rows meet only the detectors of its own fold, in groups of bounded size.
+    sizes = labelled.groupBy("site").agg(F.ceil(F.count(F.lit(1)) / SCREENED_ROWS).alias("_parts"))
+    salted = rows.select("sample_id", "site", "label", *FEATURES).join(sizes, "site")
+    salted = salted.withColumn("_part", F.pmod(F.xxhash64("sample_id"), F.col("_parts"))).drop("_parts")
+    models = sizes.join(fitted.withColumnRenamed("fold", "site"), "site").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
     )
-    if values > od.MAX_BROADCAST_VALUES:
-        raise ValueError(f"fold detectors hold {values} values, over the broadcast bound")
-    bc = scored.sparkSession.sparkContext.broadcast(fitted)
-
-    def screen(batches):
-        folds_ = bc.value
-        for pdf in batches:
-            out = np.zeros(len(pdf), dtype=bool)
-            for (site, label), idx in pdf.groupby(["site", "label"]).indices.items():
-                f = folds_.get(site)
-                if f is None or label not in f["models"]:
-                    continue
+
+    def screen(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        out = np.zeros(len(pdf), dtype=bool)
+        f = pickle.loads(base64.b64decode(model["blob"].iloc[0])) if len(model) else {"models": {}}
+        for label, idx in pdf.groupby("label").indices.items():
+            if label in f["models"]:
                 x = pdf[FEATURES].to_numpy(dtype=np.float64)[idx]
                 z = (np.where(np.isnan(x), f["median"], x) - f["mean"]) / f["scale"]
                 m = f["models"][label]
-                iso = od.forest_scores(m["forest"], z) < -0.5
                 lof = od.lof_scores(m["lof"], z) < spec.LOF_THRESHOLD if m["lof"] is not None else np.zeros(len(idx), bool)
-                out[idx] = iso | lof
-            yield pd.DataFrame({"sample_id": pdf["sample_id"], "outlier": out})
+                out[idx] = (od.forest_scores(m["forest"], z) < -0.5) | lof
+        return pd.DataFrame({"sample_id": pdf["sample_id"], "outlier": out})
 
-    judged = rows.select("sample_id", "site", "label", *FEATURES).mapInPandas(screen, "sample_id string, outlier boolean")
+    judged = salted.groupBy("site", "_part").cogroup(models.groupBy("site", "_part")).applyInPandas(
+        screen, "sample_id string, outlier boolean"
+    )
     flagged = labelled.join(judged, "sample_id").withColumn("correct", F.col("predicted") == F.col("label"))
     stats = [
         F.count(F.lit(1)).alias("rows"), F.count_if("outlier").alias("outliers"),

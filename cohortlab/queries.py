@@ -4,6 +4,7 @@ add nothing of their own."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -194,7 +195,9 @@ def latest_resource_version(spark: SparkSession, base: str) -> DataFrame:
 
 def earliest_condition(spark: SparkSession, base: str) -> DataFrame:
     first = cohort.earliest_conditions(fhir.conditions(fhir_resources(spark, base)))
-    return first.select("patient_id", "condition_id", "encounter_id", "recorded_date", "condition_codes")
+    return first.filter("recorded_date is not null").select(
+        "patient_id", "condition_id", "encounter_id", "recorded_date", "condition_codes"
+    )
 
 
 def earliest_observation(spark: SparkSession, base: str) -> DataFrame:
@@ -418,8 +421,9 @@ def export_samples_by_site(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_site_load(spark: SparkSession, base: str) -> DataFrame:
     """Site-partitioned load of scored samples into a run-versioned table under the checkpoint
-    folder, adding only sites not loaded before."""
-    table = os.path.join(ensure_checkpoint_dir(spark), "scored_samples_by_site")
+    folder, adding only sites not loaded before. Each input folder has a table of its own."""
+    source = hashlib.sha1(base.encode()).hexdigest()[:12]
+    table = os.path.join(ensure_checkpoint_dir(spark), f"scored_samples_by_site-{source}")
     return loading.incremental_site_load(spark, scored_samples(spark, base), table)
 
 
@@ -506,19 +510,17 @@ def outlier_rate_by(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Correct and wrong predictions removed by the own-class outlier filter."""
+    """Correct and wrong predictions removed by the own-class outlier filter, among test rows: those
+    that no detector was fitted on."""
     scored = scored_samples(spark, base)
     flags = screening.own_class_outliers(scored, screening.fit_screen(scored))
-    pred = samples.prediction_outcomes(scored).select("sample_id", (F.col("outcome") == "true_positive").alias("correct"))
-    return screening.filter_audit(flags.join(pred, "sample_id"))
+    tested = samples.confidence_split(scored).filter("role = 'test'").select("sample_id", (F.col("predicted") == F.col("label")).alias("correct"))
+    return screening.filter_audit(flags.join(tested, "sample_id"))
 
 
 def lof_filter_audit(spark: SparkSession, base: str) -> DataFrame:
     """Correct and wrong predictions removed by the novelty LOF filter alone."""
-    scored = scored_samples(spark, base)
-    flags = screening.own_class_outliers(scored, screening.fit_screen(scored))
-    pred = samples.prediction_outcomes(scored).select("sample_id", (F.col("outcome") == "true_positive").alias("correct"))
-    return screening.filter_audit(flags.join(pred, "sample_id"), "lof_outlier")
+    return screening.lof_filter_audit(scored_samples(spark, base))
 
 
 def isolation_forest_scores(spark: SparkSession, base: str, contamination: float = 0.1) -> DataFrame:

@@ -45,7 +45,7 @@ def text(v: str | Column, path: str) -> Column:
 
 def strip_ref(c: Column, prefix: str) -> Column:
     """Reference without its resource prefix (``Patient/123`` -> ``123``)."""
-    return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 20)).otherwise(c)
+    return F.regexp_replace(c, f"^{prefix}", "")
 
 
 def utc_time(v: str | Column, path: str) -> Column:

@@ -16,7 +16,7 @@ cond AS (
   FROM cond WHERE patient_id IS NOT NULL
 ), labelled AS (
   SELECT *, CASE WHEN len(codes) = 0 THEN NULL WHEN len(codes) = 1 THEN codes[1] ELSE list_min(codes) END AS code
-  FROM firstc WHERE rn = 1 AND encounter_id IS NOT NULL AND recorded_date IS NOT NULL
+  FROM firstc WHERE rn = 1 AND encounter_id IS NOT NULL
 ), classed AS (
   SELECT *, CASE
       WHEN code IN ('C91.00', 'C91.30', 'C91.50', 'C91.60', 'C91.80', 'C91.90') THEN 'ALL'

@@ -36,12 +36,14 @@ def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     return os.path.join(base, "checkpoint"), os.path.join(base, "output")
 
 
-def file_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The table at ``path`` (a folder of files, or one file) as a stream of its files, with
     the schema taken from the table. A single file is streamed from its folder with a file-name
-    filter, since a stream source is a folder."""
+    filter, since a stream source is a folder. A micro-batch takes all new files, or ``max_files``."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

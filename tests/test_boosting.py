@@ -4,6 +4,7 @@ the numpy walk and as a compiled node table, and missing values take a learned s
 import numpy as np
 import pytest
 
+from cohortlab.plans.classifier import NODE_SCHEMA
 from cohortlab.operators import boosting
 from cohortlab.operators import trees as tree_ops
 
@@ -25,7 +26,7 @@ def test_boosting_learns_and_node_table_scores_alike(spark):
     classes = ("ALL", "AML", "APL")
     held = df.filter("role = 'valid'")
     a = boosting.predict_proba(held, fitted, feats, classes).toPandas().sort_values("k")
-    nodes = spark.createDataFrame(boosting.node_table(fitted, feats, classes, "m"))
+    nodes = spark.createDataFrame(boosting.node_table(fitted, feats, classes, "m"), NODE_SCHEMA)
     b = tree_ops.score(held, nodes, "k").toPandas().sort_values("k")
     got = a[[f"s_{c}" for c in classes]].to_numpy()
     want = b[[f"p_{c}" for c in classes]].to_numpy()

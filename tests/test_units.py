@@ -142,6 +142,6 @@ def test_tree_structure_reports_defects(spark):
     schema = ("model_id string, class_index int, class string, tree int, node int, feature string, threshold double, "
               "yes int, no int, missing int, leaf double, cover double")
     got = {r["tree"]: (r["defect"], r["depth"]) for r in trees.tree_structure(spark.createDataFrame(nodes, schema)).collect()}
-    assert got == {0: ("dangling_child", None), 1: ("no_root", None), 2: ("bad_missing", None), 3: (None, 1)}
+    assert got == {0: ("dangling_child", 1), 1: ("no_root", None), 2: ("bad_missing", 1), 3: (None, 1)}
     with pytest.raises(ValueError):
         trees.validated_model(spark.createDataFrame(nodes, schema))
