@@ -14,13 +14,14 @@ from cohortlab import spec
 from cohortlab.functions.columns import distinct_rows, finite
 from cohortlab.operators import outliers as outlier_ops
 from cohortlab.operators import trees
-from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, results, samples, sampling, screening, sheets
+from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, recipes, results, samples, sampling, screening, sheets
 from cohortlab.plans import labs as lab_ops
 from cohortlab.plans import patients as patient_ops
 from cohortlab.sources import fhir
 from cohortlab.sources.tables import (
     fhir_resources,
     lab_observations,
+    read_table,
     reference_stats,
     result_cells,
     scored_samples,
@@ -318,6 +319,14 @@ def site_sheet_harmonization(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select("sheet_row", "site", "ID", "age", "sex", "label", *spec.LAB9)
 
 
+def apply_site_recipes(spark: SparkSession, base: str) -> DataFrame:
+    """Sheet rows harmonised by their site's recipe. An audit per site is written as a table."""
+    judged = recipes.judged_rows(sheet_cells(spark, base), read_table(spark, base, "site_recipes"))
+    written = spark.read.parquet(write_side_table(spark, judged, "recipe_rows"))
+    write_side_table(spark, recipes.site_audit(written), "recipe_audit")
+    return written.filter("dropped is null").drop("dropped")
+
+
 def scan_result_cells(spark: SparkSession, base: str) -> DataFrame:
     return results.decode(result_cells(spark, base))
 

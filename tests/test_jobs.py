@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab import queries, spec
 from cohortlab.operators import trees
 from cohortlab.operators.graph import connected_components
-from cohortlab.plans import cohort, loading, sampling, screening, sheets
+from cohortlab.plans import cohort, loading, recipes, sampling, screening, sheets
 
 
 def test_long_chain_is_one_component(spark):
@@ -80,3 +80,30 @@ def test_lof_audit_counts_the_test_rows(spark, small):
     assert whole.correct is None and (whole.total, whole.removed) == (len(flags), sum(flags.values()))
     assert sum(r.total for r in rows) == 2 * whole.total
     assert all(r.kept == r.total - r.removed and r.removed_pct == pytest.approx(100 * r.removed / r.total) for r in rows)
+
+
+def test_site_recipes(spark):
+    labs = {lab: "1" for lab in spec.LAB9}
+    sheets_ = {
+        1: {"Patient ID ": "p1", "age": "40,5", "class": "b-all", **labs, "MCHC_g_L": "33,5", "LDH_UI_L": "1.200"},
+        2: {"Patient ID": "p2", "age": "41", "class": "MPAL", **labs},
+        3: {"Patient ID": "p3", "age": "n.a.", "class": "ALL", **labs},
+        4: {"Patient ID": "p4", "age": "42", "class": " ", **labs},
+        5: {"Patient ID": "p5", "age": "120", "class": "ALL", **labs},
+    }
+    cells = [("f", "north", n, i, h, c) for n, row in sheets_.items() for i, (h, c) in enumerate(row.items())]
+    cells += [("g", "south", 9, i, h, "1") for i, h in enumerate(["ID", "age", *spec.LAB9[1:]])]
+    cells += [("h", "east", 8, i, h, "2") for i, h in enumerate(["ID", "age", *spec.LAB9, "ID"])] + [cells[0]]
+    recipe = [
+        (1, "rename", "Patient ID", None, "ID", None), (2, "rename", "Patient ID", None, "other", None), (3, "recode", "class", "B-ALL", "ALL", None),
+        (4, "exclude", "class", "mpal", None, None), (5, "comma", "LDH_UI_L ", None, None, None), (6, "scale", "MCHC_g_L", None, None, 10.0),
+        (7, "below", "age", None, None, 100.0), (8, "require", "class", None, None, None), (9, "scale", "age", None, None, None), (9, "dance", "age", None, None, None),
+    ]
+    df = spark.createDataFrame(cells, "file_id string, site string, sheet_row long, col_no int, header string, cell string")
+    steps = spark.createDataFrame([("north", *r) for r in recipe], "site string, step int, action string, column string, text string, new_text string, number double")
+    judged = recipes.judged_rows(df, steps).cache()
+    found = {r.sheet_row: r for r in judged.collect()}
+    assert {n: r.dropped for n, r in found.items()} == {1: None, 2: "exclude", 3: "below", 4: "require", 5: "below", 8: None, 9: "site lacks a lab"}
+    assert (found[1].ID, found[1].label, found[1].age, found[1].MCHC_g_L, found[1].LDH_UI_L) == ("p1", "ALL", 40.5, 335.0, 1200.0)
+    audit = {r.site: r for r in recipes.site_audit(judged).collect()}
+    assert (audit["north"].rows_read, audit["north"].rows_kept, audit["south"].has_all_labs) == (5, 1, False)
