@@ -1,42 +1,49 @@
 """Bootstrap replicates of one-vs-rest metrics, without materialising rows x replicates in Spark.
 
-Resampling with replacement is done with Poisson(1) weights (the standard large-data bootstrap):
-row i has weight w_ib in replicate b, drawn from a 64-bit hash of the row's key and b, so every
-class of a replicate sees the same resample and results do not depend on partitioning.
-
-Counts per replicate (P, N, TP, FP) are weighted sums. The AUC numerator needs, for every
-positive, the weight of negatives with a lower score, which is order dependent. Scores of each
-(group, class) are cut into quantile buckets, and every value that is itself a quantile bound
-(a pile of equal scores) gets a bucket of its own:
-
-* a mixed bucket holds a bounded number of rows; a vectorised kernel sorts it once and computes
-  the within-bucket numerator for a block of replicates at a time;
-* a single-value bucket only has ties, whose numerator is P * N / 2, so it can be split into
-  hash parts of any number and summed;
-* pairs across buckets come from a window over per-bucket totals (bounded by the bucket count).
-
-The kernel runs in ``applyInPandas`` over Arrow batches; only per-(bucket, replicate) sums
-leave it.
+Resampling with replacement is done with Poisson weights (the standard large-data bootstrap): a row
+has weight Poisson(1) in each replicate. Rows of a group that agree in score, label and prediction
+are interchangeable, so they are counted first and their total weight, Poisson(count), is drawn at
+once: the work follows the distinct scores, not the rows. Draws come from a 64-bit hash of the
+counted values and the replicate, so results do not depend on partitioning.
+
+Counts per replicate (P, N, TP, FP) are weighted sums. The AUC numerator needs, for every positive,
+the weight of negatives with a lower score, which is order dependent. Scores of each group are cut
+into quantile buckets of bounded size; a vectorised kernel works out the pairs inside a bucket for a
+block of replicates, and pairs across buckets come from a window over per-bucket totals.
+
+The kernel runs in ``applyInPandas`` over Arrow batches; only per-(bucket, replicate) sums leave it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from cohortlab.functions.columns import col_
+from cohortlab.operators.ordered import quantile_bucket
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-# Cumulative Poisson(1) probabilities P(K <= k), k = 0..20: e^-1 * sum_{j<=k} 1/j!.
-_POISSON_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(21)])
 TARGET_BUCKET_ROWS = 20000
-WEIGHT_CELLS = 2_000_000
+#: Weights held at a time by the kernel; few enough to stay in the processor's cache.
+WEIGHT_CELLS = 200_000
+#: Replicates that one task works out for a bucket.
+REPLICATE_BLOCK = 250
+
+
+@lru_cache(maxsize=1024)
+def _poisson_steps(mean: int) -> tuple[int, np.ndarray]:
+    """The smallest count worth considering, and P(K <= k) from there on, for K ~ Poisson(mean)."""
+    spread = 12 * math.sqrt(mean) + 20
+    least = max(0, math.floor(mean - spread))
+    logs = [k * math.log(mean) - mean - math.lgamma(k + 1) for k in range(least, math.ceil(mean + spread))]
+    steps = np.cumsum(np.exp(logs))
+    return least, steps / steps[-1]
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -48,14 +55,20 @@ def _mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def poisson_weights(row_hash: np.ndarray, replicates: np.ndarray) -> np.ndarray:
-    """Poisson(1) weight matrix (rows x replicates) from 64-bit row hashes and replicate ids."""
+def poisson_weights(row_hash: np.ndarray, replicates: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """Poisson(count) weights (rows x replicates) from 64-bit row hashes and replicate ids; counts are 1 by default."""
     h = row_hash.astype(np.int64).view(np.uint64)[:, None]
     r = (replicates.astype(np.uint64) + np.uint64(1))[None, :]
     with np.errstate(over="ignore"):
         x = _mix64(h + r * GOLDEN)
     u = (x >> np.uint64(11)).astype(np.float64) * (1.0 / (1 << 53))
-    return np.searchsorted(_POISSON_CDF, u, side="right").astype(np.float64)
+    counts = np.ones(len(h), dtype=np.int64) if counts is None else counts
+    weights = np.empty(u.shape)
+    for count in np.unique(counts):
+        least, steps = _poisson_steps(int(count))
+        rows = counts == count
+        weights[rows] = least + np.searchsorted(steps, u[rows], side="right")
+    return weights
 
 
 def replicate_sums_schema(keys: Sequence[tuple[str, object]]) -> StructType:
@@ -73,35 +86,25 @@ def replicate_sums_schema(keys: Sequence[tuple[str, object]]) -> StructType:
 
 def _kernel(key_names: Sequence[str], replicates: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(pdf["score"].to_numpy(), kind="stable")
-        score = pdf["score"].to_numpy()[order]
-        pos = pdf["pos"].to_numpy()[order].astype(np.float64)
-        hit = pdf["hit"].to_numpy()[order].astype(np.float64)
-        h = pdf["h"].to_numpy()[order]
-        starts = np.flatnonzero(np.r_[True, score[1:] != score[:-1]])
-        block = max(1, min(replicates, WEIGHT_CELLS // max(1, len(score))))
+        score, h, rows = pdf["score"].to_numpy(), pdf["h"].to_numpy(), pdf["rows"].to_numpy()
+        pos, hit = pdf["pos"].to_numpy() == 1, pdf["hit"].to_numpy() == 1
+        marks = np.stack([pos, ~pos, pos & hit, ~pos & hit]).astype(np.float64)
+        positives, negatives = np.flatnonzero(pos), np.flatnonzero(~pos)
+        negatives = negatives[np.argsort(score[negatives], kind="stable")]
+        below = np.searchsorted(score[negatives], score[positives], side="left")
+        upto = np.searchsorted(score[negatives], score[positives], side="right")
+        first = int(pdf["_block"].iloc[0]) * REPLICATE_BLOCK
+        last = min(replicates, first + REPLICATE_BLOCK)
+        step = max(1, WEIGHT_CELLS // len(score))
         out = []
-        for b0 in range(0, replicates, block):
-            reps = np.arange(b0, min(replicates, b0 + block))
-            w = poisson_weights(h, reps)
-            wp = w * pos[:, None]
-            wn = w - wp
-            pw = np.add.reduceat(wp, starts, axis=0)
-            nw = np.add.reduceat(wn, starts, axis=0)
-            below = np.cumsum(nw, axis=0) - nw
-            num = (pw * (below + nw / 2.0)).sum(axis=0)
-            out.append(
-                pd.DataFrame(
-                    {
-                        "replicate": reps.astype(np.int32),
-                        "p": wp.sum(axis=0),
-                        "n": wn.sum(axis=0),
-                        "tp": (wp * hit[:, None]).sum(axis=0),
-                        "fp": (wn * hit[:, None]).sum(axis=0),
-                        "num_local": num,
-                    }
-                )
-            )
+        for begin in range(first, last, step):
+            reps = np.arange(begin, min(last, begin + step))
+            w = poisson_weights(h, reps, rows)
+            passed = np.zeros((len(negatives) + 1, len(reps)))
+            np.cumsum(w[negatives], axis=0, out=passed[1:])
+            sums = dict(zip(("p", "n", "tp", "fp"), marks @ w))
+            pairs = np.einsum("ij,ij->j", w[positives], passed[below] + passed[upto]) / 2.0
+            out.append(pd.DataFrame({"replicate": reps.astype(np.int32), **sums, "num_local": pairs}))
         res = pd.concat(out, ignore_index=True)
         for k in key_names:
             res.insert(0, k, pdf[k].iloc[0])
@@ -110,70 +113,44 @@ def _kernel(key_names: Sequence[str], replicates: int):
     return run
 
 
-def bucket_count(long: DataFrame, group: Sequence[str], target: int = TARGET_BUCKET_ROWS) -> int:
-    """Quantile buckets per group so that a bucket holds about ``target`` rows (one small
-    aggregate; only the largest group size reaches the driver)."""
-    largest = long.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(largest / target))
+def count_scores(long: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
+    """One row per distinct (``group``, score, pos, hit) with its number of rows, ``rows``, and the
+    hash ``h`` that its weights are drawn from."""
+    alike = [*group, "score", "pos", "hit"]
+    counted = long.groupBy(*alike).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.withColumn("h", F.xxhash64(F.lit(seed), *alike))
 
 
-def replicate_counts(
-    long: DataFrame,
-    group: Sequence[str],
-    replicates: int,
-    *,
-    row_hash: str = "h",
-    n_buckets: int | None = None,
-) -> DataFrame:
+def replicate_counts(counted: DataFrame, group: Sequence[str], replicates: int, *, bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Per (group, replicate): weighted p, n, tp, fp and the exact weighted AUC numerator.
 
-    ``long`` has ``group`` columns, score (double, not null), pos and hit (0/1) and a 64-bit
-    ``row_hash`` shared by all classes of the same resampled row.
+    ``counted`` comes from :func:`count_scores`. Rows without a score count in p, n, tp and fp only.
     """
     group = list(group)
     scored = F.col("score").isNotNull()
-    k = n_buckets or bucket_count(long, group)
-    if k > 1:
-        qs = [i / k for i in range(1, k)]
-        bounds = long.filter(scored).groupBy(*group).agg(F.percentile_approx("score", qs, 10000).alias("_bounds"))
-        long = long.join(bounds, group, "left")
-        below = F.size(F.filter("_bounds", lambda x: x < F.col("score")))
-        equal = F.size(F.filter("_bounds", lambda x: x == F.col("score")))
-        bucket = below * 2 + F.when(equal > 0, 1).otherwise(0)
-        part = F.when(equal > 0, F.pmod(F.col(row_hash), equal)).otherwise(F.lit(0))
-    else:
-        bucket, part, equal = F.lit(0), F.lit(0).cast("long"), F.lit(0)
-    # Rows without a score count in the confusion counts only; they go to bucket -1, split freely.
-    long = long.withColumn("_bucket", F.when(scored, bucket).otherwise(F.lit(-1)).cast("int"))
-    long = long.withColumn("_part", F.when(scored, part).otherwise(F.pmod(F.col(row_hash), F.lit(64))).cast("long"))
-    long = long.withColumn("score", F.coalesce(F.col("score"), F.lit(0.0))).drop("_bounds")
-    types = {f.name: f.dataType for f in long.schema.fields}
-    key_names = [*group, "_bucket", "_part"]
-    schema = replicate_sums_schema([(c, types[c]) for c in group] + [("_bucket", IntegerType()), ("_part", LongType())])
+    cut = quantile_bucket(counted, group, "score", rows=bucket_rows)
+    cut = cut.withColumn("_bucket", F.when(scored, F.col("_bucket")).otherwise(F.lit(-1)).cast("int"))
+    cut = cut.withColumn("score", F.coalesce(F.col("score"), F.lit(0.0)))
+    blocks = math.ceil(replicates / REPLICATE_BLOCK)
+    cut = cut.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    types = {f.name: f.dataType for f in cut.schema.fields}
+    key_names = [*group, "_bucket", "_block"]
+    schema = replicate_sums_schema([(c, types[c]) for c in key_names])
+    # Little data but much work per row: a set number of partitions keeps adaptive execution from merging them.
+    tasks = 4 * int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = (
-        long.select(*key_names, "score", "pos", "hit", F.col(row_hash).alias("h"))
+        cut.select(*key_names, "score", "pos", "hit", "rows", "h")
+        .repartition(tasks, *key_names)
         .groupBy(*key_names)
         .applyInPandas(_kernel(key_names, replicates), schema)
     )
-    per_bucket = sums.groupBy(*group, "_bucket", "replicate").agg(
-        F.sum("p").alias("p"), F.sum("n").alias("n"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"),
-        F.sum("num_local").alias("num_local"),
-    )
-    # A single-value bucket holds only ties: its pairs contribute P * N / 2, across all parts.
-    per_bucket = per_bucket.withColumn(
-        "num_local", F.when(F.col("_bucket") % 2 == 1, F.col("p") * F.col("n") / 2.0).otherwise(F.col("num_local"))
-    )
     auc_rows = F.col("_bucket") >= 0
-    per_bucket = per_bucket.withColumn("_n_auc", F.when(auc_rows, F.col("n")).otherwise(F.lit(0.0)))
+    sums = sums.withColumn("_n_auc", F.when(auc_rows, F.col("n")).otherwise(F.lit(0.0)))
     earlier = Window.partitionBy(*group, "replicate").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_n_below", F.coalesce(F.sum("_n_auc").over(earlier), F.lit(0.0)))
-    return per_bucket.groupBy(*group, "replicate").agg(
+    sums = sums.withColumn("_n_below", F.coalesce(F.sum("_n_auc").over(earlier), F.lit(0.0)))
+    return sums.groupBy(*group, "replicate").agg(
         F.sum("p").alias("p"), F.sum("n").alias("n"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"),
         F.sum(F.when(auc_rows, F.col("num_local") + F.col("p") * F.col("_n_below")).otherwise(F.lit(0.0))).alias("num"),
         F.sum(F.when(auc_rows, F.col("p")).otherwise(F.lit(0.0))).alias("p_auc"),
         F.sum("_n_auc").alias("n_auc"),
     )
-
-
-def row_hash(seed: int, *parts) -> "F.Column":
-    return F.xxhash64(F.lit(seed), *[col_(p) for p in parts])

@@ -13,6 +13,7 @@ over the data), and quantile bounds from ``percentile_approx`` for keys of any r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 # unless its rows share almost the same score, and small enough that the per-bucket offsets of a
 # group fit one task.
 UNIT_BUCKETS = 1 << 14
-QUANTILE_BUCKETS = 64
+#: Rows of a quantile bucket, about; there are as many buckets as the largest group needs.
+QUANTILE_ROWS = 100_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,12 +47,27 @@ def unit_bucket(key: Column, descending: bool = False, n_buckets: int = UNIT_BUC
     return (F.lit(n_buckets - 1) - b) if descending else b
 
 
-def quantile_bucket(df: DataFrame, group: Sequence[str], sort_key: str, n_buckets: int = QUANTILE_BUCKETS) -> DataFrame:
-    """Add ``_bucket`` from approximate quantiles of ``sort_key`` within each group."""
-    qs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group).agg(F.percentile_approx(sort_key, qs, 1000).alias("_bounds"))
+def bounds_below(bounds: str, key: str, most: int) -> Column:
+    """How many entries of the ascending array ``bounds``, which holds up to ``most``, lie below ``key``: a binary search."""
+    steps = [1 << i for i in reversed(range(most.bit_length()))]
+
+    def forward(found: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(bounds, found + step) < F.col(key), found + step).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), forward)
+
+
+def quantile_bucket(df: DataFrame, group: Sequence[str], sort_key: str, rows: int = QUANTILE_ROWS) -> DataFrame:
+    """Add ``_bucket`` from approximate quantiles of ``sort_key`` within each group, so that a bucket
+    holds about ``rows`` rows. Only the size of the largest group reaches the driver."""
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    buckets = math.ceil(largest / rows)
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*group).agg(F.percentile_approx(sort_key, qs, max(1000, 10 * buckets)).alias("_bounds"))
     b = join_on(df, bounds, list(group))
-    return b.withColumn("_bucket", F.size(F.filter("_bounds", lambda x: x < F.col(sort_key)))).drop("_bounds")
+    return b.withColumn("_bucket", bounds_below("_bounds", sort_key, len(qs))).drop("_bounds")
 
 
 def running_totals(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlab import spec
 from cohortlab.functions.columns import finite
 from cohortlab.operators.filters import cohort_eval, cutoff_top_class, keep_cohorts, keep_groups, prune_missing, with_prediction
-from cohortlab.operators.bootstrap import replicate_counts, row_hash
+from cohortlab.operators.bootstrap import count_scores, replicate_counts
 from cohortlab.operators.metrics import one_vs_rest_long, ovr_metrics, rate_columns
 from cohortlab.plans.prepared import EVAL_COLUMNS, clean_scored
 
@@ -67,11 +67,11 @@ def bootstrap_replicates(
     evaluation rows; a class with under ``min_class_rows`` weighted rows in a replicate has null
     metrics."""
     rows = evaluation_rows(scored)
-    h = row_hash(seed, "cohort", "cutoff", "sample_id")
-    long = one_vs_rest_long(rows.withColumn("_h", h), [*GRID_KEYS, "_h"], predicted="predicted").withColumnRenamed("_h", "h")
+    long = one_vs_rest_long(rows, GRID_KEYS, predicted="predicted")
     present = keep_groups(long.filter("pos = 1"), [*GRID_KEYS, "class"], 1, strict=False).select(*GRID_KEYS, "class").distinct()
     long = long.join(present, [*GRID_KEYS, "class"], "left_semi")
-    reps = replicate_counts(long, [*GRID_KEYS, "class"], replicates)
+    keys = [*GRID_KEYS, "class"]
+    reps = replicate_counts(count_scores(long, keys, seed), keys, replicates)
     tn = F.col("n") - F.col("fp")
     fn = F.col("p") - F.col("tp")
     rates = rate_columns(F.col("tp"), F.col("fp"), fn, tn)
