@@ -25,6 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -206,6 +207,28 @@ def score_rows(df: DataFrame, models: dict[str, dict], key: str, features: Seque
     ).withColumn("outlier", F.col("iso_outlier") | F.col("lof_outlier"))
 
 
+def score_columns(df: DataFrame, models: dict[str, dict], features: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """``df`` without ``features`` but with ``iso_<group>`` and ``lof_<group>`` for each of ``groups``:
+    one pass over Arrow batches, no shuffle. A group without a detector gives nulls."""
+    held = df.sparkSession.sparkContext.broadcast(models)
+    keep = [f for f in df.schema.fields if f.name not in features]
+    names = [f"{kind}_{g}" for g in groups for kind in ("iso", "lof")]
+    schema = StructType([*keep, *(StructField(n, DoubleType()) for n in names)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False).astype(np.float64) for f in features])
+            scores = []
+            for g in groups:
+                m = held.value.get(g) or {"forest": None, "lof": None}
+                for model, score in ((m["forest"], forest_scores), (m["lof"], lof_scores)):
+                    found = score(model, x) if model is not None else np.full(len(x), np.nan)
+                    scores.append(pa.array(found, pa.float64(), mask=np.isnan(found)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), *scores], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 def hash_subsample(df: DataFrame, key: str, trees: int, sample: int, seed: int) -> DataFrame:
     """Rows for ``trees`` trees of at most ``sample`` rows each, chosen by hash of (seed, tree,
     key). A threshold on the hash keeps about twice the needed rows per tree before an exact

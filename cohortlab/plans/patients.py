@@ -27,7 +27,6 @@ def patient_records(raw: DataFrame) -> DataFrame:
 
     A partial birth date counts as its first day (``1946`` -> 1946-01-01, ``1946-05`` -> 1946-05-01).
     """
-    df = fhir.latest_parsed(raw, "Patient")
     birth = fhir.text("v", "$.birthDate")
     systems = F.try_variant_get(F.col("v"), "$.identifier", "array<struct<system:string>>")
     links = F.try_variant_get(F.col("v"), "$.link", "array<struct<other:struct<reference:string>>>")
@@ -36,15 +35,16 @@ def patient_records(raw: DataFrame) -> DataFrame:
         .when(birth.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(birth, F.lit("-01")), "yyyy-MM-dd"))
         .when(birth.rlike(r"^\d{4}$"), F.try_to_date(F.concat(birth, F.lit("-01-01")), "yyyy-MM-dd"))
     )
-    return df.select(
-        F.col("resource_id").alias("patient_id"),
-        birth_day.alias("birth_date"),
-        F.lower(fhir.text("v", "$.gender")).alias("sex"),
-        F.to_date(fhir.utc_time("v", "$.deceasedDateTime")).alias("deceased_date"),
-        F.coalesce(F.transform(systems, lambda s: s["system"]), F.array().cast("array<string>")).alias("systems"),
-        F.coalesce(
+    return fhir.latest_typed(
+        raw, "Patient",
+        patient_id=F.col("resource_id"),
+        birth_date=birth_day,
+        sex=F.lower(fhir.text("v", "$.gender")),
+        deceased_date=F.to_date(fhir.utc_time("v", "$.deceasedDateTime")),
+        systems=F.coalesce(F.transform(systems, lambda s: s["system"]), F.array().cast("array<string>")),
+        linked_ids=F.coalesce(
             F.transform(links, lambda x: fhir.strip_ref(x["other"]["reference"], "Patient/")), F.array().cast("array<string>")
-        ).alias("linked_ids"),
+        ),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import spec
@@ -84,38 +84,40 @@ def own_class_outliers(scored: DataFrame, screen: Screen) -> DataFrame:
     )
 
 
-def all_class_outliers(df: DataFrame, key: str, screen: Screen, classes: Sequence[str] = spec.CLASSES) -> DataFrame:
-    """One row per input row: scores and flags under every class, outlier if any class flags it."""
-    s = screen.score(df, key)
-    aggs = []
-    for c in classes:
-        aggs += [
-            F.max(F.when(F.col("group") == c, F.col("iso_score"))).alias(f"iso_{c}"),
-            F.max(F.when(F.col("group") == c, F.col("lof_score"))).alias(f"lof_{c}"),
-            F.max(F.when(F.col("group") == c, F.col("outlier"))).alias(f"outlier_{c}"),
-        ]
-    wide = s.groupBy(key).agg(*aggs)
+def all_class_outliers(
+    df: DataFrame, key: str, screen: Screen, classes: Sequence[str] = spec.CLASSES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per input row, with the columns ``keep``: scores and flags under every class, outlier if any class flags it."""
+    scored = od.score_columns(screen.prepare(df, key, keep), screen.models, FEATURES, classes)
+
+    def flag(c: str) -> Column:
+        low = F.coalesce(F.col(f"iso_{c}") < spec.FOREST_THRESHOLD, F.lit(False)) | F.coalesce(F.col(f"lof_{c}") < spec.LOF_THRESHOLD, F.lit(False))
+        return low if c in screen.models else F.lit(None).cast("boolean")
+
+    flagged = scored.select("*", *[flag(c).alias(f"outlier_{c}") for c in classes])
     any_flag = F.coalesce(F.greatest(*[F.col(f"outlier_{c}").cast("int") for c in classes]), F.lit(0)) == 1
-    return wide.withColumn("outlier_any", any_flag)
+    per_class = [f"{kind}_{c}" for c in classes for kind in ("iso", "lof", "outlier")]
+    return flagged.select(key, *keep, *per_class, any_flag.alias("outlier_any"))
 
 
 def triage(batch: DataFrame, scored: DataFrame, nodes: DataFrame, model_id: str = "base", screen: Screen | None = None,
            classes: Sequence[str] = spec.CLASSES) -> DataFrame:
     """Prediction from the stored model, screening under every class, clinical rules, and the
-    final flag: outlier for the predicted class, or any rule hit, with a reason."""
+    final flag: outlier for the predicted class, or any rule hit, with a reason. ``batch`` holds
+    each submission once; it is read in one pass, without a join."""
     screen = screen or fit_screen(scored)
-    rows = batch.dropDuplicates(["submission_id"])
-    probs = trees.score(rows, nodes, "submission_id").filter(F.col("model_id") == model_id)
+    labels, flagged = rule_labels()
+    rows = batch.withColumns({"rule_labels": labels, "rule_flag": flagged.cast("int")})
+    about = ["site", "category", "rule_labels", "rule_flag"]
+    model = nodes.filter(F.col("model_id") == model_id)
+    probs = trees.score(rows, model, "submission_id", keep=[*about, *feat.RAW10, "WBC_G_L"])
     vals = [F.col(f"p_{c}") for c in classes]
     top = F.greatest(*vals)
     pred = None
     for c, v in zip(classes, vals):
         pred = F.when(v == top, F.lit(c)) if pred is None else pred.when(v == top, F.lit(c))
-    probs = probs.select("submission_id", pred.alias("predicted"), top.alias("confidence"))
-    flags = all_class_outliers(rows, "submission_id", screen, classes)
-    labels, flagged = rule_labels()
-    base = rows.select("submission_id", "site", "category", labels.alias("rule_labels"), flagged.cast("int").alias("rule_flag"))
-    j = base.join(probs, "submission_id").join(flags, "submission_id", "left")
+    probs = probs.withColumns({"predicted": pred, "confidence": top})
+    j = all_class_outliers(probs, "submission_id", screen, classes, [*about, "predicted", "confidence"])
     has_model = F.col("predicted").isin(*[c for c in classes if c in screen.models])
     own = F.coalesce(*[F.when(F.col("predicted") == c, F.col(f"outlier_{c}")) for c in classes], F.lit(False))
     model_flag = has_model & own

@@ -4,8 +4,8 @@ Bodies are parsed once into Spark's Variant type (``try_parse_json``), so a malf
 becomes null instead of failing the job and lands in a rejects table. Paths are read with
 ``try_variant_get`` into typed columns; reference prefixes such as ``Patient/`` are stripped.
 Per resource only the newest version counts: the highest version_id, then the latest
-last_updated, then the latest exported_at, then the smallest body text (resent copies are
-identical, so this also removes exact repeats).
+last_updated, then the latest exported_at. Lines that still tie are resent copies, and one of them
+stays.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ def rejects(raw: DataFrame) -> DataFrame:
     )
 
 
-def newest(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resource_id")) -> DataFrame:
-    """One row per resource: the newest version (see module notes). Each key holds a handful of
+def newest(df: DataFrame, keys: tuple[str, ...] = ("resource_type", "resource_id"), last: str = "body") -> DataFrame:
+    """One row per resource: the newest version (see module notes), the smallest ``last`` if all else is equal. Each key holds a handful of
     versions, so the window partitions are small; ``row_number() = 1`` is planned as a
     per-partition group limit."""
     w = Window.partitionBy(*keys).orderBy(
-        F.col("version_id").desc(), F.col("last_updated").desc(), F.col("exported_at").desc(), F.col("body").asc()
+        F.col("version_id").desc(), F.col("last_updated").desc(), F.col("exported_at").desc(), F.col(last).asc()
     )
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
@@ -72,19 +72,25 @@ def codes(v: str | Column, path: str = "$.code.coding") -> Column:
     return F.coalesce(F.transform(arr, lambda x: x["code"]), F.array().cast("array<string>"))
 
 
-def latest_parsed(raw: DataFrame, resource_type: str) -> DataFrame:
-    """Newest version among the parsable lines of one resource type."""
-    return newest(parsed(raw, resource_type).filter(F.col("v").isNotNull()))
+def latest_typed(raw: DataFrame, resource_type: str, **columns: Column) -> DataFrame:
+    """``columns``, read from the parsed body ``v``, of the newest version among the parsable lines of one
+    resource type. They are read before the versions are compared, so no JSON text is shuffled."""
+    found = parsed(raw, resource_type).filter(F.col("v").isNotNull())
+    typed = found.select(
+        "resource_id", F.col("version_id"), "last_updated", "exported_at", F.xxhash64("body").alias("_body"),
+        F.struct(*[c.alias(name) for name, c in columns.items()]).alias("_typed"),
+    )
+    return newest(typed, ("resource_id",), "_body").select("_typed.*")
 
 
 def conditions(raw: DataFrame) -> DataFrame:
-    df = latest_parsed(raw, "Condition")
-    return df.select(
-        F.col("resource_id").alias("condition_id"),
-        strip_ref(text("v", "$.subject.reference"), "Patient/").alias("patient_id"),
-        strip_ref(text("v", "$.encounter.reference"), "Encounter/").alias("encounter_id"),
-        utc_time("v", "$.recordedDate").alias("recorded_date"),
-        codes("v").alias("condition_codes"),
+    return latest_typed(
+        raw, "Condition",
+        condition_id=F.col("resource_id"),
+        patient_id=strip_ref(text("v", "$.subject.reference"), "Patient/"),
+        encounter_id=strip_ref(text("v", "$.encounter.reference"), "Encounter/"),
+        recorded_date=utc_time("v", "$.recordedDate"),
+        condition_codes=codes("v"),
     )
 
 
@@ -92,44 +98,40 @@ NAME_TYPE = "array<struct<family:string,given:array<string>>>"
 
 
 def patients(raw: DataFrame) -> DataFrame:
-    df = latest_parsed(raw, "Patient")
     birth = text("v", "$.birthDate")
     names = F.try_variant_get(F.col("v"), "$.name", NAME_TYPE)
     dec_bool = F.try_variant_get(F.col("v"), "$.deceasedBoolean", "boolean")
     dec_time = text("v", "$.deceasedDateTime")
     ident = F.try_variant_get(F.col("v"), "$.identifier", "array<struct<value:string>>")
     links = F.try_variant_get(F.col("v"), "$.link", "array<struct<other:struct<reference:string>>>")
-    return df.select(
-        F.col("resource_id").alias("patient_id"),
-        F.col("version_id").cast("int").alias("version_id"),
-        full_date(birth).alias("birth_date"),
-        date_precision(birth).alias("birth_precision"),
-        text("v", "$.gender").alias("sex"),
-        F.coalesce(dec_bool, F.when(dec_time.isNotNull(), F.lit(True))).alias("deceased"),
-        F.try_to_timestamp(dec_time).alias("deceased_at"),
-        F.coalesce(F.transform(names, lambda n: n["family"]), F.array().cast("array<string>")).alias("family"),
-        F.coalesce(
-            F.flatten(F.transform(names, lambda n: F.coalesce(n["given"], F.array().cast("array<string>")))),
-            F.array().cast("array<string>"),
-        ).alias("given"),
-        F.coalesce(F.transform(ident, lambda i: i["value"]), F.array().cast("array<string>")).alias("identifiers"),
-        F.coalesce(
-            F.transform(links, lambda x: strip_ref(x["other"]["reference"], "Patient/")), F.array().cast("array<string>")
-        ).alias("linked_ids"),
-        dec_bool.alias("deceased_flag"),
+    none = F.array().cast("array<string>")
+    return latest_typed(
+        raw, "Patient",
+        patient_id=F.col("resource_id"),
+        version_id=F.col("version_id").cast("int"),
+        birth_date=full_date(birth),
+        birth_precision=date_precision(birth),
+        sex=text("v", "$.gender"),
+        deceased=F.coalesce(dec_bool, F.when(dec_time.isNotNull(), F.lit(True))),
+        deceased_at=F.try_to_timestamp(dec_time),
+        family=F.coalesce(F.transform(names, lambda n: n["family"]), none),
+        given=F.coalesce(F.flatten(F.transform(names, lambda n: F.coalesce(n["given"], none))), none),
+        identifiers=F.coalesce(F.transform(ident, lambda i: i["value"]), none),
+        linked_ids=F.coalesce(F.transform(links, lambda x: strip_ref(x["other"]["reference"], "Patient/")), none),
+        deceased_flag=dec_bool,
     )
 
 
 def encounters(raw: DataFrame) -> DataFrame:
-    df = latest_parsed(raw, "Encounter")
-    return df.select(
-        F.col("resource_id").alias("encounter_id"),
-        strip_ref(text("v", "$.subject.reference"), "Patient/").alias("patient_id"),
-        utc_time("v", "$.period.start").alias("encounter_start"),
-        utc_time("v", "$.period.end").alias("encounter_end"),
-        text("v", "$.period.start").alias("start_text"),
-        text("v", "$.period.end").alias("end_text"),
-        text("v", "$.serviceProvider.display").alias("site"),
+    return latest_typed(
+        raw, "Encounter",
+        encounter_id=F.col("resource_id"),
+        patient_id=strip_ref(text("v", "$.subject.reference"), "Patient/"),
+        encounter_start=utc_time("v", "$.period.start"),
+        encounter_end=utc_time("v", "$.period.end"),
+        start_text=text("v", "$.period.start"),
+        end_text=text("v", "$.period.end"),
+        site=text("v", "$.serviceProvider.display"),
     )
 
 
