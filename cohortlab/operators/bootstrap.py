@@ -29,6 +29,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from cohortlab.operators.ordered import quantile_bucket
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+CELLS = 4096
 TARGET_BUCKET_ROWS = 20000
 #: Weights held at a time by the kernel; few enough to stay in the processor's cache.
 WEIGHT_CELLS = 200_000
@@ -37,13 +38,17 @@ REPLICATE_BLOCK = 250
 
 
 @lru_cache(maxsize=1024)
-def _poisson_steps(mean: int) -> tuple[int, np.ndarray]:
-    """The smallest count worth considering, and P(K <= k) from there on, for K ~ Poisson(mean)."""
+def _poisson_steps(mean: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """For K ~ Poisson(mean): the smallest count worth considering, P(K <= k) from there on, and the count
+    for each of 4,096 equal cells of the unit interval, NaN where a step falls into the cell."""
     spread = 12 * math.sqrt(mean) + 20
     least = max(0, math.floor(mean - spread))
     logs = [k * math.log(mean) - mean - math.lgamma(k + 1) for k in range(least, math.ceil(mean + spread))]
     steps = np.cumsum(np.exp(logs))
-    return least, steps / steps[-1]
+    steps /= steps[-1]
+    edges = np.arange(CELLS + 1) / CELLS
+    low, high = np.searchsorted(steps, edges[:-1], side="right"), np.searchsorted(steps, edges[1:], side="left")
+    return least, steps, np.where(low == high, least + low, np.nan)
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -65,9 +70,13 @@ def poisson_weights(row_hash: np.ndarray, replicates: np.ndarray, counts: np.nda
     counts = np.ones(len(h), dtype=np.int64) if counts is None else counts
     weights = np.empty(u.shape)
     for count in np.unique(counts):
-        least, steps = _poisson_steps(int(count))
-        rows = counts == count
-        weights[rows] = least + np.searchsorted(steps, u[rows], side="right")
+        least, steps, cells = _poisson_steps(int(count))
+        rows = np.flatnonzero(counts == count)
+        part = u if len(rows) == len(u) else u[rows]
+        found = cells[(part * CELLS).astype(np.intp)]
+        unsure = np.isnan(found)
+        found[unsure] = least + np.searchsorted(steps, part[unsure], side="right")
+        weights[rows] = found
     return weights
 
 
