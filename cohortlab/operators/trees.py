@@ -192,27 +192,6 @@ def _tree_arrays(rows: dict[int, dict], features: Sequence[str]) -> dict:
     return {"feat": feat, "thr": thr, "yes": yes, "no": no, "miss": miss, "leaf": leaf, "cover": cover}
 
 
-def _subset_values(t: dict, x: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """v(S) of one tree for every row (axis 0) and feature subset (axis 1): features in S follow
-    the row's path; any other split averages its children by cover."""
-
-    def walk(node: int) -> np.ndarray:
-        f = t["feat"][node]
-        if f < 0:
-            return np.full((x.shape[0], masks.shape[0]), t["leaf"][node])
-        vy, vn = walk(int(t["yes"][node])), walk(int(t["no"][node]))
-        col = x[:, f]
-        missing = np.isnan(col)
-        go_yes = np.where(missing, t["miss"][node] == t["yes"][node], col.astype(np.float32) < t["thr"][node])
-        follow = np.where(go_yes[:, None], vy, vn)
-        cy, cn = t["cover"][int(t["yes"][node])], t["cover"][int(t["no"][node])]
-        total = t["cover"][node] or (cy + cn) or 1.0
-        both = (cy * vy + cn * vn) / total
-        return np.where(masks[None, :, f], follow, both)
-
-    return walk(0)
-
-
 def shapley_weights(m: int) -> np.ndarray:
     """|S|! (m - |S| - 1)! / m! for |S| = 0 .. m - 1."""
     from math import factorial
@@ -220,11 +199,59 @@ def shapley_weights(m: int) -> np.ndarray:
     return np.array([factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)])
 
 
+def leaf_attributions(t: dict) -> list[tuple]:
+    """For each leaf of a tree: the features on its path, each one's (node, child) steps, the leaf's
+    attributions per pattern of features whose steps a row takes, and its expected value.
+
+    A leaf counts fully for a feature in the subset if the row takes that feature's steps, not at all if
+    it doesn't, and by its share of the cover if the feature is left out. Only features on the path
+    matter, so the table has 2 ** (features on the path) rows.
+    """
+    leaves, stack = [], [(0, {}, {})]
+    while stack:
+        node, share, steps = stack.pop()
+        f = int(t["feat"][node])
+        if f >= 0:
+            children = int(t["yes"][node]), int(t["no"][node])
+            total = t["cover"][node] or t["cover"][list(children)].sum() or 1.0
+            for child in children:
+                part = share.get(f, 1.0) * t["cover"][child] / total
+                stack.append((child, {**share, f: part}, {**steps, f: [*steps.get(f, []), (node, child)]}))
+            continue
+        k = len(share)
+        subsets = ((np.arange(1 << k)[:, None] >> np.arange(k)[None, :]) & 1).astype(bool)
+        value = np.full((1 << k, 1 << k), t["leaf"][node])  # taken steps x subset
+        for i, part in enumerate(share.values()):
+            value *= np.where(subsets[None, :, i], subsets[:, None, i], part)
+        table, weights = np.zeros((1 << k, k)), shapley_weights(k)
+        for i in range(k):
+            without = np.flatnonzero(~subsets[:, i])
+            table[:, i] = (value[:, without | (1 << i)] - value[:, without]) @ weights[subsets[without].sum(axis=1)]
+        leaves.append((list(share), list(steps.values()), table, value[0, 0]))
+    return leaves
+
+
+def tree_attributions(t: dict, leaves: list[tuple], x: np.ndarray) -> np.ndarray:
+    """Shapley values (rows x features) of one tree, looked up per leaf."""
+    phi = np.zeros(x.shape)
+    child = {}
+    for node in np.flatnonzero(t["feat"] >= 0):
+        col = x[:, t["feat"][node]]
+        yes = np.where(np.isnan(col), t["miss"][node] == t["yes"][node], col.astype(np.float32) < t["thr"][node])
+        child[node] = np.where(yes, t["yes"][node], t["no"][node])
+    for features, steps, table, _ in leaves:
+        taken = np.zeros(len(x), dtype=np.int64)
+        for i, path in enumerate(steps):
+            taken |= np.logical_and.reduce([child[n] == c for n, c in path]).astype(np.int64) << i
+        phi[:, features] += table[taken]
+    return phi
+
+
 def shap_values(df: DataFrame, nodes: DataFrame, key: str, model_id: str = "base", features: Sequence[str] = spec.MODEL10,
                 classes: Sequence[str] = spec.CLASSES) -> DataFrame:
-    """Exact Shapley attributions (key, class, feature, phi, base_value) in margin space, by
-    enumerating the 2^m feature subsets of each tree with cover-weighted expectations. The model
-    is model-sized and broadcast; rows are processed in Arrow batches by ``mapInPandas``."""
+    """Exact Shapley attributions (key, class, feature, phi, base_value) in margin space, with
+    cover-weighted expectations. Each leaf's attributions are worked out once and broadcast; rows
+    look them up in Arrow batches by ``mapInPandas``."""
     rows = [r for r in validated_model(nodes) if r["model_id"] == model_id]
     cover = {(r["class_index"], r["tree"], int(r["node"])): 0.0 for r in rows}
     covers = nodes.filter(F.col("model_id") == model_id).select("class_index", "tree", "node", "cover").collect()
@@ -234,10 +261,8 @@ def shap_values(df: DataFrame, nodes: DataFrame, key: str, model_id: str = "base
     for r in rows:
         r = dict(r, cover=cover[(r["class_index"], r["tree"], int(r["node"]))])
         per_tree.setdefault((r["class_index"], r["tree"]), {})[int(r["node"])] = r
-    m = len(features)
     arrays = {k: _tree_arrays(v, features) for k, v in per_tree.items()}
-    bc = df.sparkSession.sparkContext.broadcast(arrays)
-    weights = shapley_weights(m)
+    bc = df.sparkSession.sparkContext.broadcast({k: (t, leaf_attributions(t)) for k, t in arrays.items()})
     schema = StructType(
         [StructField(key, StringType()), StructField("class", StringType()), StructField("feature", StringType()),
          StructField("phi", DoubleType()), StructField("base_value", DoubleType())]
@@ -245,21 +270,15 @@ def shap_values(df: DataFrame, nodes: DataFrame, key: str, model_id: str = "base
     inputs = model_inputs(df, features)
 
     def run(batches):
-        trees_ = bc.value
-        masks = ((np.arange(1 << m)[:, None] >> np.arange(m)[None, :]) & 1).astype(bool)
-        size = masks.sum(axis=1)
         for pdf in batches:
             x = pdf[list(features)].to_numpy(dtype=np.float64)
             out = []
             for ci, cname in enumerate(classes):
-                v = np.zeros((len(x), 1 << m))
-                for (cls, _t), t in trees_.items():
-                    if cls == ci:
-                        v += _subset_values(t, x, masks)
+                own = [fitted for (cls, _), fitted in bc.value.items() if cls == ci]
+                phi = sum((tree_attributions(t, leaves, x) for t, leaves in own), np.zeros(x.shape))
+                base = float(sum(leaf[3] for _, leaves in own for leaf in leaves))
                 for j, fname in enumerate(features):
-                    without = np.flatnonzero(~masks[:, j])
-                    phi = ((v[:, without | (1 << j)] - v[:, without]) * weights[size[without]][None, :]).sum(axis=1)
-                    out.append(pd.DataFrame({key: pdf[key].to_numpy(), "class": cname, "feature": fname, "phi": phi, "base_value": v[:, 0]}))
+                    out.append(pd.DataFrame({key: pdf[key].to_numpy(), "class": cname, "feature": fname, "phi": phi[:, j], "base_value": base}))
             yield pd.concat(out, ignore_index=True)
 
     prepared = df.select(key, *[inputs[f].cast("double").alias(f) for f in features])
