@@ -2,9 +2,14 @@
 
 Known formats are credential assignments, cloud access keys and long hexadecimal strings. For
 anything else, each string of at least a window's length is passed over by a sliding window, once
-for each character class (hexadecimal digits; letters and digits). The window's Shannon entropy
-follows from counts of its characters; moving on by one character changes two counts. Windows at or
-above the class's entropy join into spans, and spans that match the allow-list are left out.
+for each character class (hexadecimal digits; letters and digits; base64 with its symbols, plain or
+URL-safe). The window's Shannon entropy follows from counts of its characters; moving on by one
+character changes two counts. Windows at or above the class's entropy join into spans, and spans
+that match the allow-list are left out.
+
+Paths, identifiers and hyphenated words have as many different characters as a base64 key. What
+tells them apart is that whole words stand between their symbols, so no window of the class with
+symbols reaches over such a word.
 """
 
 from __future__ import annotations
@@ -32,7 +37,13 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 #: Character classes with the entropy in bits per character from which a window counts as random.
-CLASSES = (("0123456789abcdefABCDEF", 3.0), ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 3.75))
+ALPHANUMERIC = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+CLASSES = (("0123456789abcdefABCDEF", 3.0), (ALPHANUMERIC, 3.75), (ALPHANUMERIC + "+/-_", 3.75))
+#: UUIDs, and words or long numbers that stand alone between symbols.
+PLAIN = re.compile(
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|(?=[A-Za-z0-9]{4})(?:(?:[A-Z]?[a-z]{2,})+[0-9]*|[A-Z]+[0-9]*|[0-9]+))(?![A-Za-z0-9])"
+)
 #: Strings that are no secrets however they look: words, numbers, UUIDs and keys made for examples.
 ALLOWED = (
     r"[A-Za-z]?[a-z]+|[A-Z]+",
@@ -80,7 +91,7 @@ class Scanner:
     """Finds the spans of secrets in a text, as (start, kind, end) in code points."""
 
     def __init__(self, classes: Sequence[tuple[str, float]] = CLASSES, allowed: Sequence[str] = ALLOWED, window: int = WINDOW):
-        self.classes = [(frozenset(letters), least) for letters, least in classes]
+        self.classes = [(frozenset(letters), least, not letters.isalnum()) for letters, least in classes]
         self.allowed = re.compile("|".join(f"(?:{x})" for x in allowed) or r"(?!)", re.S)
         self.window = window
 
@@ -94,14 +105,15 @@ class Scanner:
             run, at = m[0], m.start()
             found += [(at + x.start(), 1, at + x.end()) for x in ACCESS_KEY.finditer(run)]
             found += [(at + x.start(), 2, at + x.end()) for x in LONG_HEX.finditer(run)]
-            if not self.allowed.fullmatch(run):
-                found += [(at + a, 3, at + b) for a, b in self.random(run)]
+            found += [(at + a, 3, at + b) for a, b in self.random(run)]
         return sorted(found)
 
     def random(self, run: str) -> list[tuple[int, int]]:
         """Random-looking spans of all classes, joined where they meet, without those on the allow-list."""
         joined: list[tuple[int, int]] = []
-        for begin, end in sorted(x for letters, least in self.classes for x in random_windows(run, letters, least, self.window)):
+        cut = PLAIN.sub(lambda m: " " * len(m[0]), run)
+        windows = (random_windows(cut if symbols else run, letters, least, self.window) for letters, least, symbols in self.classes)
+        for begin, end in sorted(x for spans in windows for x in spans):
             if joined and begin <= joined[-1][1]:
                 joined[-1] = joined[-1][0], max(end, joined[-1][1])
             else:
