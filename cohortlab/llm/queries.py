@@ -16,6 +16,7 @@ from cohortlab.llm.quality import LINE, fit_quality, rank_quality
 from cohortlab.llm.secrets import find_secrets
 from cohortlab.llm.sharding import shard_documents
 from cohortlab.llm.topk import top_k
+from cohortlab.llm.toxicity import fit_toxicity, score_toxicity
 from cohortlab.sources.tables import read_table
 
 SHARDS = 16
@@ -101,3 +102,14 @@ def document_tokens(spark: SparkSession, sf_dir: str, rank_path: str | None = No
     return tokens.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    fold = id_remainder("doc_id", 5)
+    labels = read_table(spark, sf_dir, "labels").filter((fold != 0) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    found = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return found.select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "windows"
+    )
