@@ -17,6 +17,7 @@ from cohortlab.llm.secrets import find_secrets
 from cohortlab.llm.sharding import shard_documents
 from cohortlab.llm.topk import top_k
 from cohortlab.llm.toxicity import fit_toxicity, score_toxicity
+from cohortlab.llm.whitening import whiten
 from cohortlab.sources.tables import read_table
 
 SHARDS = 16
@@ -113,3 +114,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "windows"
     )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's first four whitened components."""
+    return whiten(read_table(spark, sf_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
