@@ -48,10 +48,12 @@ def compare_blocks(
     queries: DataFrame,
     compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: str,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """``compare(queries, rows)`` for every pair of blocks; both tables need a ``vec_id``."""
-    row_blocks = max(1, -(-rows.count() // ROWS_PER_BLOCK))
-    query_blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
+    """``compare(queries, rows)`` for every pair of blocks of the given sizes."""
+    row_blocks = max(1, -(-rows.count() // rows_per_block))
+    query_blocks = max(1, -(-queries.count() // queries_per_block))
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         hashed = F.pmod(F.xxhash64(F.lit("block"), *table.columns), F.lit(blocks).cast("long"))

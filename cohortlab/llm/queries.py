@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.bpe import encode
+from cohortlab.llm.hard_negatives import hard_negatives
 from cohortlab.llm.hashing_index import nearest
 from cohortlab.llm.language import fit_languages, predict_languages
 from cohortlab.llm.mixing import mix_sources
@@ -119,3 +120,10 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's first four whitened components."""
     return whiten(read_table(spark, sf_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row counts under the next label, as a mislabelled one would."""
+    table = read_table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table.withColumn("label", label), "vec_id % 100 = 0")
