@@ -43,6 +43,8 @@ CONTEXTS, TIMES = 4, 10
 WINDOW_GAINS = (3, 4, 5, 6, 7, 8, 10)
 WORD_GAINS = (1, 3, 4, 5)
 
+#: The compressor looks up no match that begins in the last bytes of a dictionary.
+_UNSEEN = b"\n" * 8
 _WORD = re.compile(r"\w{1,24}")
 
 
@@ -75,10 +77,10 @@ def trained(samples: list[bytes], size: int) -> bytes:
     groups = [b"".join(samples[i : i + 20]) for i in range(0, len(samples), 20)]
     if sum(map(len, samples)) > 8 * size:
         try:
-            return zstandard.train_dictionary(size, groups).as_bytes()
+            return zstandard.train_dictionary(size, groups).as_bytes() + _UNSEEN
         except zstandard.ZstdError:
             pass
-    return b"".join(dict.fromkeys(samples))[:size].ljust(8, b" ")
+    return b"".join(dict.fromkeys(samples))[:size] + _UNSEEN
 
 
 @dataclass(frozen=True)
