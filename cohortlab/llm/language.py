@@ -2,7 +2,7 @@
 
 A text is described by the hashed counts of its three-byte sequences, letters only. Linear support
 vector machines, one per family against the rest, choose the family. Within it every two languages
-have a machine of their own, and the language that wins most of its pairs is the answer, so close
+have a machine of their own, and the language with the largest summed margins is the answer, so close
 relatives are told apart by exactly what differs between them.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField
 
 from cohortlab.llm.batches import map_texts
 
@@ -33,6 +33,10 @@ FEATURES = 2_048
 #: Documents per language that the machines are fitted on, about.
 FITTED_PER_LANGUAGE = 1_000
 
+#: A text is in none of the languages if it is less like its own than this share of what the least
+#: typical labelled texts of its size are. Sizes with fewer labelled texts than this set no limit.
+LIKENESS, LEAST_TYPICAL, FEWEST = 0.75, 0.01, 20
+
 _LETTER = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
 
@@ -73,10 +77,13 @@ class LanguageModel:
     family_weights: np.ndarray
     pairs: tuple[tuple[int, str, str], ...]
     pair_weights: np.ndarray
+    profiles: Mapping[str, np.ndarray]
+    limits: np.ndarray
 
-    def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and how sure it is: the logistic of the smallest margin that decided it."""
-        x = trigrams(texts)
+    def predict(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, how sure it is (the logistic of the smallest margin that decided it), and whether
+        the text is foreign: unlike every language, its own included."""
+        x = grams = trigrams(texts)
         x = np.column_stack([x, np.ones(len(x), np.float32)])
         family_margins = x @ self.family_weights.T
         chosen = family_margins.argmax(1)
@@ -98,7 +105,30 @@ class LanguageModel:
             margin[at] = np.minimum(margin[at], least[np.arange(len(at)), best])
         scores = 1 / (1 + np.exp(-4 * margin.astype(float)))
         lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
-        return np.where(lettered, languages, UNDETERMINED).tolist(), np.where(lettered, scores, 0.0)
+        foreign = ~lettered | (likeness(grams, languages, self.profiles) < self.limits[size_classes(grams)])
+        return np.where(lettered, languages, UNDETERMINED).tolist(), np.where(lettered, scores, 0.0), foreign
+
+
+def size_classes(x: np.ndarray) -> np.ndarray:
+    """Size of each text by its number of different trigrams, doubling from class to class."""
+    return np.log2(np.maximum(1, (x > 0).sum(1))).astype(int)
+
+
+def likeness(x: np.ndarray, names: np.ndarray, profiles: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Cosine of each text's trigrams with the mean of the language named for it."""
+    return np.einsum("ij,ij->i", x, np.stack([profiles[n] for n in names])) if len(x) else np.zeros(0)
+
+
+def fit_profiles(x: np.ndarray, names: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Mean trigrams of each language, and for each size class the likeness below which a text is foreign."""
+    profiles = {name: x[names == name].mean(0) for name in sorted(set(names))}
+    profiles = {name: p / max(np.linalg.norm(p), 1e-9) for name, p in profiles.items()}
+    alike, sizes = likeness(x, names, profiles), size_classes(x)
+    limits = np.zeros(FEATURES.bit_length())
+    for size in range(len(limits)):
+        own = alike[sizes == size]
+        limits[size] = LIKENESS * np.quantile(own, LEAST_TYPICAL) if len(own) >= FEWEST else limits[size - 1] if size else 0.0
+    return profiles, limits
 
 
 def fit_languages(
@@ -109,7 +139,7 @@ def fit_languages(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     per_language: int = FITTED_PER_LANGUAGE,
 ) -> LanguageModel | None:
-    """Fit on about ``per_language`` labelled documents of each language, chosen by a hash of the id.
+    """Fit on about ``per_language`` labelled documents of each language, chosen by a hash of id and text.
 
     Rows without a label aren't used. Without any labelled row there is no model (None).
     """
@@ -117,7 +147,7 @@ def fit_languages(
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return None
-    draw = F.pmod(F.xxhash64(F.lit("language"), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64(F.lit("language"), "id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, per_language / n))])
     sample = map_texts(
         labelled.filter(draw < share[F.col("lang")]),
@@ -136,17 +166,18 @@ def fit_languages(
     family_weights = np.array([fit_machine(x, np.isin(names, m)) for m in members])
     pairs = tuple((f, a, b) for f, m in enumerate(members) for a, b in combinations(m, 2))
     duels = [fit_machine(x[(names == a) | (names == b)], names[(names == a) | (names == b)] == a) for _, a, b in pairs]
-    return LanguageModel(members, family_weights, pairs, np.array(duels).reshape(-1, FEATURES + 1))
+    return LanguageModel(members, family_weights, pairs, np.array(duels).reshape(-1, FEATURES + 1), *fit_profiles(x, names))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """Columns ``keep``, ``lang_pred`` and ``score`` (0 to 1) of every row, from its whole text alone.
+    """Columns ``keep``, ``lang_pred``, ``score`` (0 to 1) and ``foreign`` of every row, from its whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text without a model.
+    ``foreign`` marks texts in none of the learned languages; they still get the nearest one. A text that
+    is null or has no letter is ``und`` with score 0 and foreign, as is every text without a model.
     """
 
     def compute(texts: list[str | None]) -> list[pa.Array]:
-        names, scores = model.predict(texts) if model else ([UNDETERMINED] * len(texts), [0.0] * len(texts))
-        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+        names, scores, foreign = model.predict(texts) if model else ([UNDETERMINED] * len(texts), [0.0] * len(texts), [True] * len(texts))
+        return [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(foreign, pa.bool_())]
 
-    return map_texts(docs, list(keep), text, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], compute)
+    return map_texts(docs, list(keep), text, [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("foreign", BooleanType())], compute)

@@ -111,7 +111,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     fold = id_remainder("doc_id", 5)
     labels = read_table(spark, sf_dir, "labels").filter((fold != 0) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    found = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    found = score_toxicity(docs, fit_toxicity(docs, labels))
     return found.select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "windows"
     )

@@ -137,19 +137,25 @@ def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
     return w
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text", most: int = FITTED_ROWS) -> ToxicityModel | None:
-    """Fit on about ``most`` documents of each label (1 or 0), chosen by a hash; None if one of the labels is absent.
-
-    Only words, counts and gains reach the driver, never texts.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text", most: int = FITTED_ROWS
+) -> ToxicityModel | None:
+    """Fit on the texts of about ``most`` documents of each label (1 or 0); None if one of the labels is absent.
+
+    ``labels`` has a label per ``doc_id``. The sample is chosen by a hash of the id before texts are
+    looked up, so it is small enough to send to every task and no other text moves. Only words, counts
+    and gains reach the driver, never texts.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"), F.col(text).alias("text")).filter("label in (0, 1)")
-    number = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    spark = docs.sparkSession
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).filter("id is not null and label in (0, 1)")
+    number = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(number) < 2:
         return None
-    draw = F.pmod(F.xxhash64(F.lit("toxicity"), "id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64(F.lit("toxicity"), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("label") == 1, most / number[1]).otherwise(most / number[0])
-    rows = spark.read.parquet(write_side_table(spark, rows.filter(draw < share), "toxicity-sample"))
+    sample = F.broadcast(known.filter(draw < share).dropDuplicates(["id"]))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = spark.read.parquet(write_side_table(spark, texts.join(sample, "id"), "toxicity-sample"))
 
     def follow(texts: list[str | None]) -> list[pa.Array]:
         pairs = [list({f"{a} {b}" for a, b in zip(["", *w], w)}) for w in map(words, texts)]

@@ -30,14 +30,14 @@ def labelled(spark):
 
 
 def test_new_texts_with_toxic_words_are_told_from_others(spark, labelled):
-    found = score_toxicity(labelled, fit_toxicity(labelled.filter("doc_id % 5 != 0")), ["doc_id", "toxic"])
+    found = score_toxicity(labelled, fit_toxicity(labelled, labelled.filter("doc_id % 5 != 0")), ["doc_id", "toxic"])
     found = found.filter("doc_id % 5 = 0").toPandas()
     assert ((found["score"] >= 0.5) == (found["toxic"] == 1)).mean() > 0.97
     assert found["score"].between(0, 1).all()
 
 
 def test_odd_texts(spark, labelled):
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(labelled, labelled)
     clean = "ba ko li " * 100_000
     odd = [(1, None), (2, ""), (3, " \n"), (4, clean), (5, clean + " zwurk glabbet ba frixnob zwurk " * 5), (None, "字" * 5000), (7, ""), (7, "")]
     rows = score_toxicity(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()
@@ -48,8 +48,8 @@ def test_odd_texts(spark, labelled):
 
 
 def test_without_both_labels_there_is_no_model(spark, labelled):
-    assert fit_toxicity(labelled.filter("toxic = 0")) is None
-    assert fit_toxicity(labelled.limit(0)) is None
+    assert fit_toxicity(labelled, labelled.filter("toxic = 0")) is None
+    assert fit_toxicity(labelled, labelled.limit(0)) is None
     assert {r.score for r in score_toxicity(labelled.limit(5), None).collect()} == {0.0}
 
 
