@@ -49,8 +49,10 @@ def strip_ref(c: Column, prefix: str) -> Column:
 
 
 def utc_time(v: str | Column, path: str) -> Column:
-    """ISO-8601 text (with or without offset) as a UTC timestamp; bad text gives null."""
-    return F.try_to_timestamp(text(v, path))
+    """ISO-8601 text as a timestamp; without an offset it is UTC, whatever the session's zone. Bad text gives null."""
+    t = text(v, path)
+    start = F.concat(t, F.lit("T00:00:00Z"))
+    return F.try_to_timestamp(F.when(t.rlike(r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"), F.concat(t, F.lit("Z"))).when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), start).otherwise(t))
 
 
 def full_date(c: Column) -> Column:
