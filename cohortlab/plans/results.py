@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab import spec
 from cohortlab.functions.columns import distinct_rows
 from cohortlab.functions.formatting import fixed
 from cohortlab.plans.sheets import trimmed
@@ -17,8 +16,6 @@ REPORT_METRICS = ("AUC", "Accuracy", "Precision", "Recall", "F1")
 PERCENT_METRICS = ("Precision", "Recall")
 CUTOFF_COLUMNS = {"no cutoff": "no_cutoff", "overall": "overall", "confident": "confident"}
 RESULT_COLUMNS = ("file_name", "site", "column_header", "class", "cell")
-# Cohort names used in result headers.
-RESULT_COHORTS = ("adults", "children")
 
 
 def _headers(cells: DataFrame) -> DataFrame:
@@ -88,13 +85,12 @@ def performance_table(cells: DataFrame) -> DataFrame:
     return out.select("file_name", "cohort", "class", "metric", *[F.coalesce(F.col(v), F.lit("N/A")).alias(v) for v in CUTOFF_COLUMNS.values()])
 
 
-def site_performance_table(
-    cells: DataFrame, cohorts: Sequence[str] = RESULT_COHORTS, classes: Sequence[str] = spec.CLASSES
-) -> DataFrame:
+def site_performance_table(cells: DataFrame) -> DataFrame:
     """Performance table per site: each cell from the site's largest file name with a value;
     every site appears for every cohort, class and metric, with has_results false (and 'N/A')
-    for a (site, cohort) without any decodable value. The grid explodes the literal cohort,
-    class and metric lists per distinct site, so no data set is paired with another."""
+    for a (site, cohort) without any decodable value. Cohorts and classes are those named in the
+    cells, a handful, so the grid explodes them per distinct site and pairs no data set with another."""
+    named = _headers(cells).agg(F.sort_array(F.collect_set("cohort")).alias("cohorts"), F.sort_array(F.collect_set("class")).alias("classes")).first()
     d = decode(cells).filter(F.col("mean").isNotNull() & F.col("low").isNotNull() & F.col("high").isNotNull())
     best = d.groupBy("site", "cohort", "class", "metric", "cutoff").agg(
         F.max_by(F.struct("mean", "low", "high"), "file_name").alias("_v")
@@ -103,8 +99,8 @@ def site_performance_table(
     has = d.select("site", "cohort").distinct().withColumn("has_results", F.lit(True))
     grid = distinct_rows(cells, ["site"], []).select(
         "site",
-        F.explode(F.array(*[F.lit(c) for c in cohorts])).alias("cohort"),
-    ).select("site", "cohort", F.explode(F.array(*[F.lit(c) for c in classes])).alias("class"))
+        F.explode(F.array(*[F.lit(c) for c in named["cohorts"]]).cast("array<string>")).alias("cohort"),
+    ).select("site", "cohort", F.explode(F.array(*[F.lit(c) for c in named["classes"]]).cast("array<string>")).alias("class"))
     grid = _metric_grid(grid)
     out = grid.join(wide, ["site", "cohort", "class", "metric"], "left").join(has, ["site", "cohort"], "left")
     has_results = F.coalesce(F.col("has_results"), F.lit(False))

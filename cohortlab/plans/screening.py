@@ -22,6 +22,7 @@ from cohortlab.operators import trees
 from cohortlab.plans import features as feat
 from cohortlab.plans import samples
 from cohortlab.plans.sampling import cap_per_stratum
+from cohortlab.storage import write_side_table
 
 FEATURES = list(spec.MODEL10)
 #: Rows of a site that one task screens, about.
@@ -50,7 +51,8 @@ def training_rows(scored: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
 
 
 def fit_screen(scored: DataFrame, k: int = 5, seed: int = 7) -> Screen:
-    train = training_rows(scored, k)
+    spark = scored.sparkSession
+    train = spark.read.parquet(write_side_table(spark, training_rows(scored, k), "detector-training"))
     medians = pp.fit_medians(train)
     filled = pp.impute(train, medians)
     scaler = pp.fit_standard(filled)

@@ -14,7 +14,7 @@ from cohortlab import spec
 from cohortlab.functions.columns import distinct_rows, finite
 from cohortlab.operators import outliers as outlier_ops
 from cohortlab.operators import trees
-from cohortlab.plans import classifier, cohort, evaluation, features, loading, profile, recipes, results, samples, sampling, screening, sheets
+from cohortlab.plans import classifier, cohort, detectors, evaluation, features, loading, profile, recipes, results, samples, sampling, screening, sheets
 from cohortlab.plans import labs as lab_ops
 from cohortlab.plans import patients as patient_ops
 from cohortlab.sources import fhir
@@ -33,7 +33,7 @@ from cohortlab.sources.tables import (
 )
 from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.streaming import jobs as stream_jobs
-from cohortlab.storage import write_side_table
+from cohortlab.storage import fresh_folder, write_side_table
 
 
 def evaluation_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -271,7 +271,7 @@ def fhir_cohort_build(spark: SparkSession, base: str) -> DataFrame:
     write_side_table(spark, fhir.rejects(raw), "fhir_rejects")
     samples = cohort.cohort_samples(raw, labs)
     path = write_side_table(spark, samples, "samples", partition_by="site")
-    written = spark.read.parquet(path)
+    written = spark.read.schema(samples.schema).parquet(path)
     report = cohort.validation_report(
         {"conditions": fhir.conditions(raw), "labs": labs, "samples": written},
         {
@@ -315,8 +315,9 @@ def site_sheet_harmonization(spark: SparkSession, base: str) -> DataFrame:
     cov = sheets.coverage(cells).filter(F.col("column").isin(*spec.LAB9))
     check = cov.groupBy("site").agg(F.min(F.col("present").cast("int")).cast("boolean").alias("all_labs_resolved"))
     write_side_table(spark, check, "sheet_lab_check")
-    path = write_side_table(spark, sheets.harmonize(cells), "sheet_samples", partition_by="site")
-    return spark.read.parquet(path).select("sheet_row", "site", "ID", "age", "sex", "label", *spec.LAB9)
+    found = sheets.harmonize(cells)
+    path = write_side_table(spark, found, "sheet_samples", partition_by="site")
+    return spark.read.schema(found.schema).parquet(path).select("sheet_row", "site", "ID", "age", "sex", "label", *spec.LAB9)
 
 
 def apply_site_recipes(spark: SparkSession, base: str) -> DataFrame:
@@ -503,6 +504,14 @@ def outliers_all_classes(spark: SparkSession, base: str) -> DataFrame:
     return screening.all_class_outliers(batch, "submission_id", screening.fit_screen(scored_samples(spark, base)))
 
 
+def screen_with_saved_detectors(spark: SparkSession, base: str) -> DataFrame:
+    """Triage submissions under every class's detectors, which are fitted and saved first and then only read."""
+    folder = fresh_folder(spark, "detectors")
+    detectors.save_screen(spark, screening.fit_screen(scored_samples(spark, base)), folder)
+    batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
+    return detectors.screen_submissions(batch, detectors.load_screen(spark, folder))
+
+
 def batch_outlier_triage(spark: SparkSession, base: str) -> DataFrame:
     """Prediction, per-class outlier screening, clinical rules and final flag with a reason for
     each triage submission."""
@@ -572,9 +581,11 @@ def lab_stream_earliest(spark: SparkSession, base: str) -> DataFrame:
 
 def gated_prediction_stream(spark: SparkSession, base: str) -> DataFrame:
     """Streamed triage submissions: prediction withheld only when every class's detectors
-    (fitted on the scored samples) flag the submission, with warnings."""
-    screen = screening.fit_screen(scored_samples(spark, base))
-    return stream_jobs.gated_predictions(spark, table_path(base, "triage_batch"), tree_nodes(spark, base), screen)
+    flag the submission, with warnings. The detectors are fitted on the scored samples when the stream
+    first starts and saved beside its progress, so a restarted stream answers as before."""
+    path = table_path(base, "triage_batch")
+    screen = detectors.first_screen(spark, stream_jobs.detector_folder(spark, path), scored_samples(spark, base))
+    return stream_jobs.gated_predictions(spark, path, tree_nodes(spark, base), screen)
 
 
 def balanced_comparison(spark: SparkSession, base: str) -> DataFrame:

@@ -36,6 +36,11 @@ def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     return os.path.join(base, "checkpoint"), os.path.join(base, "output")
 
 
+def detector_folder(spark: SparkSession, source: str, model_id: str = "base") -> str:
+    """Where the detectors of the gated stream over ``source`` are saved, beside its progress."""
+    return os.path.join(os.path.dirname(_folders(spark, f"gated_{model_id}", source)[0]), "detectors")
+
+
 def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The table at ``path`` (a folder of files, or one file) as a stream of its files, with
     the schema taken from the table. A single file is streamed from its folder with a file-name

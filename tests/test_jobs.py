@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab import queries, spec
 from cohortlab.operators import trees
 from cohortlab.operators.graph import connected_components
-from cohortlab.plans import cohort, loading, recipes, sampling, screening, sheets
+from cohortlab.plans import cohort, loading, recipes, results, sampling, screening, sheets
 
 
 def test_long_chain_is_one_component(spark):
@@ -41,6 +41,31 @@ def test_incremental_load_keeps_input_folders_apart(spark, tmp_path):
     assert found == [{"a", "b"}, {"c", "d", "e"}, {"a", "b"}]
 
 
+def test_site_loads_keep_names_and_read_current_runs_only(spark, tmp_path):
+    def load(rows, rerun=False):
+        found = loading.incremental_site_load(spark, spark.createDataFrame(rows, SAMPLES), str(tmp_path / "t"), rerun)
+        assert found.columns == ["sample_id", "site", "age", "label", "load_run"]
+        return sorted((r.sample_id, r.site, r.age) for r in found.collect())
+
+    assert load([]) == []
+    assert load([("a", "007", 1.0, "ALL")] * 2) == [("a", "007", 1.0)]
+    assert load([("a", "007", 9.0, "ALL"), ("b", "12", 2.0, None)]) == [("a", "007", 1.0), ("b", "12", 2.0)]
+    assert load([("a", "007", 9.0, "ALL"), ("b", "12", 3.0, None)], rerun=True) == [("a", "007", 9.0), ("b", "12", 3.0)]
+    assert loading.current_runs(spark, str(tmp_path / "t")).select("load_run").distinct().count() == 1
+    files = loading.loaded_table(spark, str(tmp_path / "t"), spark.createDataFrame([], SAMPLES).schema).inputFiles()
+    assert len({f.split("run=")[1].split("/")[0] for f in files}) == 1
+
+
+def test_site_performance_takes_cohorts_from_the_cells(spark):
+    value = "{'AUC': [0.91, 0.9, 0.92]}"
+    rows = [("f1", "x", "overall - infants", "ALL", value), ("f2", "x", "overall - infants", "ALL", "nan"), ("f1", "y", "no cutoff - adults", "AML", None)]
+    found = results.site_performance_table(spark.createDataFrame(rows, "file_name string, site string, column_header string, class string, cell string"))
+    table = {(r.site, r.cohort, r["class"], r.metric): (r.overall, r.has_results) for r in found.collect()}
+    assert len(table) == 2 * 2 * 2 * 5
+    assert table["x", "infants", "ALL", "AUC"] == ("0.91 [0.90-0.92]", True)
+    assert table["x", "infants", "AML", "AUC"] == ("N/A", True) and table["y", "adults", "AML", "F1"] == ("N/A", False)
+
+
 def test_sheet_without_a_lab_column_keeps_its_rows(spark):
     cells = [("f", "veltria", 1, i, h, c) for i, (h, c) in enumerate((("ID", "p1"), ("age", "40"), ("sex", "Male"), ("class", "ALL")))]
     df = spark.createDataFrame(cells, "file_id string, site string, sheet_row long, col_no int, header string, cell string")
