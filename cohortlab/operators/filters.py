@@ -66,13 +66,15 @@ def keep_groups(df: DataFrame, by: Sequence[str], min_rows: int, strict: bool =
     return out.withColumnRenamed("_group_rows", count_name) if count_name else out.drop("_group_rows")
 
 
-def keep_cohorts(df: DataFrame, cohort: str = "cohort", child_min: int = spec.MIN_CHILD_ROWS, adult_min: int = spec.MIN_ADULT_ROWS) -> DataFrame:
-    """Children kept with more than ``child_min`` rows, adults with at least ``adult_min``."""
-    sizes = df.groupBy(cohort).agg(F.count(F.lit(1)).alias("_n"))
+def keep_cohorts(
+    df: DataFrame, cohort: str = "cohort", child_min: int = spec.MIN_CHILD_ROWS, adult_min: int = spec.MIN_ADULT_ROWS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Children kept with more than ``child_min`` rows, adults with at least ``adult_min``, within each group of ``by``."""
+    sizes = df.groupBy(*by, cohort).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.filter(
         ((F.col(cohort) == "child") & (F.col("_n") > child_min)) | ((F.col(cohort) == "adult") & (F.col("_n") >= adult_min))
     )
-    return join_on(df, sizes, [cohort], how="inner").drop("_n")
+    return join_on(df, sizes, [*by, cohort], how="inner").drop("_n")
 
 
 def with_missing(df: DataFrame, columns: Sequence[str] = spec.PRUNE_COLUMNS, name: str = "missing") -> DataFrame:

@@ -16,8 +16,9 @@ from cohortlab import spec
 from cohortlab.functions.columns import finite
 from cohortlab.operators.filters import cohort_eval, cutoff_top_class, keep_cohorts, keep_groups, prune_missing, with_prediction
 from cohortlab.operators.bootstrap import count_scores, replicate_counts
+from cohortlab.operators import trees
 from cohortlab.operators.metrics import one_vs_rest_long, ovr_metrics, rate_columns
-from cohortlab.plans.prepared import EVAL_COLUMNS, clean_scored
+from cohortlab.plans.prepared import EVAL_COLUMNS, clean_scored, with_all_group
 
 GRID_KEYS = ("cohort", "cutoff")
 
@@ -27,8 +28,9 @@ def evaluation_rows(
     columns: Sequence[str] = spec.PRUNE_COLUMNS,
     cutoffs: Sequence[str] = ("overall", "confident"),
     min_class_rows: int = spec.MIN_CLASS_ROWS,
+    per_site: bool = False,
 ) -> DataFrame:
-    """Rows of every (cohort, cutoff) set, after the class drop.
+    """Rows of every (cohort, cutoff) set, after the class drop; with ``per_site`` of every site and of the pool, site 'all'.
 
     Steps: repeats once, NaN as null; rows need age, label and p_ALL; cohort child (< 18) or
     adult; cohorts below their minimum size are dropped; rows with more than 20% missing over
@@ -39,24 +41,35 @@ def evaluation_rows(
     """
     df = scored.filter(finite("age").isNotNull() & F.col("label").isin(*spec.CLASSES) & finite("p_ALL").isNotNull())
     df = clean_scored(df, EVAL_COLUMNS)
+    df = with_all_group(df) if per_site else df
+    by = ["site"] if per_site else []
     df = df.withColumn("cohort", cohort_eval("age"))
-    df = keep_cohorts(df)
+    df = keep_cohorts(df, by=by)
     df = prune_missing(df, columns)
     df = with_prediction(df)
     df = cutoff_top_class(df, cutoffs, include_none=True)
-    return keep_groups(df, list(GRID_KEYS) + ["label"], min_class_rows, strict=False)
+    return keep_groups(df, [*by, *GRID_KEYS, "label"], min_class_rows, strict=False)
 
 
-def evaluation_grid(scored: DataFrame) -> DataFrame:
+def evaluation_grid(scored: DataFrame, per_site: bool = False) -> DataFrame:
     """(cohort, cutoff, class, n, positives, auc, accuracy, precision, recall, f1) for each class
-    that remains in its (cohort, cutoff) set."""
-    rows = evaluation_rows(scored)
-    m = ovr_metrics(rows, GRID_KEYS, min_class_rows=None)
+    that remains in its (cohort, cutoff) set. With ``per_site`` the same for each ``site`` by itself and
+    for the pool of all, site 'all'; the minimum sizes hold within each, and one plan serves them all."""
+    by = ["site"] if per_site else []
+    rows = evaluation_rows(scored, per_site=per_site)
+    m = ovr_metrics(rows, [*by, *GRID_KEYS], min_class_rows=None)
     return m.filter(F.col("positives") > 0).select(
-        "cohort", "cutoff", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1"
+        *by, "cohort", "cutoff", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1"
     )
 
 
+def score_samples(samples: DataFrame, nodes: DataFrame, model_id: str = "base", key: str = "sheet_row") -> DataFrame:
+    """Harmonised samples with the model's class probabilities, rounded to six places, in the form of scored samples."""
+    probabilities = [F.round(f"p_{c}", 6).alias(f"p_{c}") for c in spec.CLASSES]
+    found = trees.score(samples, nodes.filter(F.col("model_id") == model_id), key, keep=["site", "age", "sex", "label", *spec.LAB9])
+    return found.select(F.col(key).alias("sample_id"), "site", "age", "sex", "label", *spec.LAB9, *probabilities)
+
+
 METRICS = ("auc", "accuracy", "precision", "recall", "f1")
 
 

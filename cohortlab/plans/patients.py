@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.graph import connected_components
+from cohortlab.plans.cohort import collapse_codes, completed_years, label_from_code
 from cohortlab.sources import fhir
+from cohortlab.storage import write_side_table
 
 DEATH_TOLERANCE_DAYS = 3
 
@@ -93,3 +95,70 @@ def reconcile(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     rejects = judged.filter(F.col("reason").isNotNull()).select("group_id", "group_size", "reason")
     return members, rejects
+
+
+def linked_persons(records: DataFrame) -> DataFrame:
+    """``patient_id`` and ``person_id`` (smallest id of the linked records) of every record. Links to ids without a record join nothing."""
+    known = records.select(F.col("patient_id").alias("dst"))
+    links = records.select(F.col("patient_id").alias("src"), F.explode("linked_ids").alias("dst")).join(known, "dst", "left_semi")
+    joined = connected_components(links).select(F.col("vertex").alias("patient_id"), F.col("component").alias("person_id"))
+    return records.select("patient_id").join(joined, "patient_id", "left").select("patient_id", F.coalesce("person_id", "patient_id").alias("person_id"))
+
+
+def persons(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """People behind linked Patient records: (members, agreed persons, rejected members with a reason).
+
+    Birth dates may be partial: texts agree if each is a prefix of the longest one, so "1946" and
+    "1946-05-03" do. A person is rejected without any birth date, with birth dates that disagree, with
+    deaths more than three days apart or a death before birth. Only sums and extremes are kept per
+    person, so a person may have any number of records.
+    """
+    links = F.try_variant_get(F.col("v"), "$.link", "array<struct<other:struct<reference:string>>>")
+    records = fhir.latest_typed(
+        raw, "Patient",
+        patient_id=F.col("resource_id"),
+        birth=fhir.text("v", "$.birthDate"),
+        sex=F.lower(fhir.text("v", "$.gender")),
+        deceased_at=fhir.utc_time("v", "$.deceasedDateTime"),
+        linked_ids=F.coalesce(F.transform(links, lambda x: fhir.strip_ref(x["other"]["reference"], "Patient/")), F.array().cast("array<string>")),
+    )
+    spark = raw.sparkSession
+    records = spark.read.parquet(write_side_table(spark, records, "patient-records"))
+    members = spark.read.parquet(write_side_table(spark, linked_persons(records), "person-members"))
+    rows = records.drop("linked_ids").join(members, "patient_id")
+    longest = rows.groupBy("person_id").agg(F.max_by("birth", F.struct(F.length("birth"), "birth")).alias("longest"))
+    judged = rows.join(longest, "person_id").groupBy("person_id").agg(
+        F.count("*").alias("records"),
+        F.first("longest").alias("longest"),
+        F.bool_and(F.startswith("longest", "birth")).alias("_agree"),
+        F.min("deceased_at").alias("_first"),
+        F.max("deceased_at").alias("_last"),
+        F.bool_or(F.col("sex") == "male").alias("_male"),
+        F.bool_or(F.col("sex") == "female").alias("_female"),
+    )
+    born = fhir.full_date(F.col("longest"))
+    midnight = F.try_to_timestamp(F.concat(F.col("longest"), F.lit("T00:00:00Z")))
+    reason = (
+        F.when(F.col("longest").isNull(), "no birth date")
+        .when(~F.col("_agree"), "birth dates disagree")
+        .when(F.col("_last") > F.col("_first") + F.expr(f"interval {DEATH_TOLERANCE_DAYS} days"), "deaths more than three days apart")
+        .when(born.isNotNull() & (F.col("_first") < midnight), "death before birth")
+    )
+    male, female = F.coalesce("_male", F.lit(False)), F.coalesce("_female", F.lit(False))
+    sex = F.when(male & female, "unknown").when(male, "male").when(female, "female").otherwise("other")
+    judged = judged.select("person_id", "records", born.alias("birth_date"), sex.alias("sex"), reason.alias("reason"))
+    judged = spark.read.parquet(write_side_table(spark, judged, "persons"))
+    rejected = members.join(judged.filter("reason is not null").select("person_id", "reason"), "person_id")
+    return members, judged.filter("reason is null").drop("reason"), rejected
+
+
+def person_cohort(members: DataFrame, agreed: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each agreed person's earliest condition with a leukemia class, over all records, and the age then; others are left out."""
+    label = label_from_code(collapse_codes(F.col("condition_codes")))
+    found = conditions.select("patient_id", "condition_id", "recorded_date", label.alias("label")).filter("label is not null")
+    order = F.struct(F.col("recorded_date").isNull(), "recorded_date", "condition_id")
+    first = found.join(members, "patient_id").groupBy("person_id").agg(F.min_by(F.struct("condition_id", "recorded_date", "label"), order).alias("c"))
+    on = F.to_date(F.to_utc_timestamp("recorded_date", F.current_timezone()))
+    return agreed.join(first, "person_id").select(
+        "person_id", "records", "birth_date", "sex", "c.condition_id", "c.recorded_date", "c.label"
+    ).withColumn("age", completed_years(F.col("birth_date"), on))

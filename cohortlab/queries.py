@@ -320,6 +320,15 @@ def site_sheet_harmonization(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(path).select("sheet_row", "site", "ID", "age", "sex", "label", *spec.LAB9)
 
 
+def site_upload_validation(spark: SparkSession, base: str) -> DataFrame:
+    """The base model judged on uploaded site sheets, per site and pooled. Typed and scored samples and
+    a report of sites that lack a lab column are written as tables."""
+    samples = site_sheet_harmonization(spark, base)
+    scored = evaluation.score_samples(samples, tree_nodes(spark, base))
+    path = write_side_table(spark, scored, "scored_sheet_samples", partition_by="site")
+    return evaluation.evaluation_grid(spark.read.schema(scored.schema).parquet(path), per_site=True)
+
+
 def apply_site_recipes(spark: SparkSession, base: str) -> DataFrame:
     """Sheet rows harmonised by their site's recipe. An audit per site is written as a table."""
     judged = recipes.judged_rows(sheet_cells(spark, base), read_table(spark, base, "site_recipes"))
@@ -620,6 +629,15 @@ def reconcile_patients(spark: SparkSession, base: str) -> DataFrame:
     return members
 
 
+def person_level_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Each person once, with the earliest leukemia condition of all their linked records. Rejected
+    persons are written with their members and a reason."""
+    raw = fhir_resources(spark, base)
+    members, agreed, rejected = patient_ops.persons(raw.unionByName(read_table(spark, base, "patient_links")))
+    write_side_table(spark, rejected, "rejected_persons")
+    return patient_ops.person_cohort(members, agreed, fhir.conditions(raw))
+
+
 def lof_in_sample(spark: SparkSession, base: str) -> DataFrame:
     """Local outlier factor of every complete sample within the pooled table, itself excluded."""
     return screening.lof_in_sample(scored_samples(spark, base))

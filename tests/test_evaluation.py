@@ -56,3 +56,19 @@ def test_wide_route_with_merged_codes_equals_the_lab_pivot(spark, folder, reques
     a = queries.coalesce_equivalents(spark, base)
     b = queries.pivot_labs(spark, base).select(*a.columns)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_uploaded_sheets_are_judged_site_by_site(spark, small):
+    """Every site's rows, and the pool's, equal those of evaluating its samples alone."""
+    from cohortlab import queries
+    from cohortlab.plans import evaluation
+    from cohortlab.sources.tables import tree_nodes
+
+    found = [r.asDict() for r in queries.site_upload_validation(spark, small).collect()]
+    scored = evaluation.score_samples(queries.site_sheet_harmonization(spark, small), tree_nodes(spark, small)).cache()
+    sites = sorted(r["site"] for r in scored.groupBy("site").count().orderBy("count", ascending=False).limit(2).collect())
+    for site in ("all", *sites):
+        own = scored if site == "all" else scored.filter(f"site = '{site}'")
+        alone = [{"site": site, **r.asDict()} for r in evaluation.evaluation_grid(own).collect()]
+        assert sorted(map(repr, alone)) == sorted(repr(r) for r in found if r["site"] == site)
+    assert any(r["site"] == "all" for r in found)

@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 
-from cohortlab.plans.patients import reconcile
+from cohortlab import queries
+from cohortlab.plans.patients import person_cohort, persons, reconcile
+from cohortlab.sources import fhir
 
 
 def _patient(pid, birth=None, gender=None, died=None, links=(), system="urn:test:a", version=1):
@@ -106,3 +108,54 @@ def test_rows_in_windows_half_open_with_open_bounds(spark):
     assert sorted(r["resource_id"] for r in rows_in_windows(timeline, windows).collect()) == ["c1", "e1", "o2"]
     got = rows_in_windows(timeline, windows, start_inclusive=False, end_inclusive=True).collect()
     assert sorted(r["resource_id"] for r in got) == ["e1", "o1", "o2"]
+
+
+RESOURCES = (
+    "resource_id string, resource_type string, version_id int, last_updated timestamp, exported_at timestamp, "
+    "export_file string, body string"
+)
+
+
+def _condition(cid, patient, code, recorded=None):
+    body = {"resourceType": "Condition", "id": cid, "subject": {"reference": f"Patient/{patient}"}, "code": {"coding": [{"code": code}]}}
+    t = dt.datetime(2020, 1, 1)
+    return (cid, "Condition", 1, t, t, "f1.ndjson", json.dumps(body | ({"recordedDate": recorded} if recorded else {})))
+
+
+def test_each_person_counts_once(spark):
+    rows = [
+        # a, b and c are one person whose partial birth dates agree; "gone" has no record, so it doesn't join a and d.
+        _patient("c", "1946", "male", links=("b", "gone")),
+        _patient("b", "1946-05-03", None, "2021-03-01T10:00:00Z"),
+        _patient("a", None, "male", "2021-03-04T10:00:00Z", links=("b",)),
+        _patient("d", "1980-02", "female", links=("gone",)),
+        # e and f disagree in the month, g has no date, h and i die too far apart, j dies before birth.
+        _patient("e", "1950-01", links=("f",)),
+        _patient("f", "1950-02-01"),
+        _patient("g"),
+        _patient("h", "1950", None, "2021-03-01T10:00:00Z", links=("i",)),
+        _patient("i", "1950", None, "2021-03-04T10:00:01Z"),
+        _patient("j", "2000-01-02", None, "2000-01-01T23:59:59Z"),
+        _patient("k", "1990-01-01", "male", links=("l",)),
+        _patient("l", "1990-01-01", "female"),
+        _condition("1", "a", "C92.40"), _condition("2", "c", "C91.00", "2020-05-02T00:00:00Z"), _condition("3", "b", "I10", "2001-01-01T00:00:00Z"),
+        _condition("4", "d", "C92.00"), _condition("5", "e", "C92.00"), _condition("6", "k", "I10"),
+    ]
+    raw = spark.createDataFrame(rows, RESOURCES)
+    members, agreed, rejected = persons(raw)
+    found = {r.person_id: r for r in person_cohort(members, agreed, fhir.conditions(raw)).collect()}
+    assert sorted(found) == ["a", "d"]
+    a, d = found["a"], found["d"]
+    assert (a.records, a.birth_date, a.sex, a.condition_id, a.label, a.age) == (3, dt.date(1946, 5, 3), "male", "2", "ALL", 73)
+    assert (d.records, d.birth_date, d.sex, d.condition_id, d.recorded_date, d.label, d.age) == (1, None, "female", "4", None, "AML", None)
+    assert {r.person_id: r.sex for r in agreed.collect()}["k"] == "unknown"
+    assert {(r.person_id, r.patient_id, r.reason) for r in rejected.collect()} == {
+        ("e", "e", "birth dates disagree"), ("e", "f", "birth dates disagree"), ("g", "g", "no birth date"), ("j", "j", "death before birth"),
+        ("h", "h", "deaths more than three days apart"), ("h", "i", "deaths more than three days apart"),
+    }
+
+
+def test_persons_of_the_whole_tables(spark, small):
+    found = queries.person_level_cohort(spark, small)
+    assert found.count() == found.select("person_id").distinct().count() > 0
+    assert found.filter("records > 1").count() > 0
