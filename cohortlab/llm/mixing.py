@@ -87,17 +87,21 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
     lean: float = LEAN,
+    row: str | None = None,
 ) -> DataFrame:
-    """How often each document is taken: ``doc_id``, ``size``, ``source_size``, ``target`` and ``copies``, with ``source`` and ``text_hash``.
+    """How often each document is taken: ``doc_id``, ``size``, ``source_size``, ``target`` and ``copies``, with ``source``, ``text_hash`` and ``row``.
 
     Sizes are in words. The random numbers come from hashes of id and text, so reruns agree. Null
     texts have size 0 and are never taken; null is a source of its own. Rows equal in id and text
-    are taken together. The table of sizes is written to the checkpoint folder once, so texts are
+    follow each other in the sampling order, told apart by ``row``: a column of numbers that differ, or
+    numbers given here. So the sample may end among them, and their number alone decides how many of
+    them it takes. Long texts count whole. The table of sizes is written to the checkpoint folder once, so texts are
     read a single time.
     """
     spark = docs.sparkSession
     measured = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.xxhash64(text).alias("text_hash"), word_count(F.col(text)).alias("size")
+        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.xxhash64(text).alias("text_hash"), word_count(F.col(text)).alias("size"),
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
     )
     rows = spark.read.parquet(write_side_table(spark, measured, "mix-sizes"))
     rows = rows.withColumn("length_class", F.floor(F.log2(F.greatest(F.col("size"), F.lit(1)))).cast("int"))
@@ -124,13 +128,13 @@ def mix_sources(
     )
     cuts = spark.read.parquet(write_side_table(spark, sample_cuts(ranked), "mix-cuts"))
     cuts = cuts.select(F.col("source").alias("_source"), "cut")
-    drawn = F.coalesce(F.struct("order", "doc_id", "text_hash") <= F.col("cut"), F.lit(False)).cast("long")
+    drawn = F.coalesce(F.struct("order", "doc_id", "text_hash", "row") <= F.col("cut"), F.lit(False)).cast("long")
     totals = plan.groupBy(F.col("source").alias("_of")).agg(F.first("source_size").alias("_size"), F.first("target").alias("_target"))
     return (
         ranked.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
         .join(totals, F.col("source").eqNullSafe(F.col("_of")), "left")
         .select(
-            "doc_id", "source", "text_hash", "size",
+            "doc_id", "source", "text_hash", "row", "size",
             F.coalesce("_size", F.lit(0)).cast("long").alias("source_size"),
             F.coalesce("_target", F.lit(0.0)).alias("target"),
             F.when(F.col("size") > 0, F.col("whole") + drawn).otherwise(0).alias("copies"),
@@ -139,7 +143,7 @@ def mix_sources(
 
 
 def sample_cuts(ranked: DataFrame) -> DataFrame:
-    """For each source the last document of its sample, as ``cut`` (order, doc_id, text_hash).
+    """For each source the last document of its sample, as ``cut`` (order, doc_id, text_hash, row).
 
     The sample's words are those expected: sum(part * size). Words are summed for stretches of the
     order first; only the stretch in which the sum is reached is gone through row by row. Ranks meet
@@ -158,11 +162,11 @@ def sample_cuts(ranked: DataFrame) -> DataFrame:
         .select(F.col("source").alias("_source"), F.col("stretch").alias("_stretch"), "open")
     )
     last = waiting.join(reached, F.col("source").eqNullSafe(F.col("_source")) & (F.col("stretch") == F.col("_stretch")))
-    one_by_one = Window.partitionBy("source").orderBy("order", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    one_by_one = Window.partitionBy("source").orderBy("order", "doc_id", "text_hash", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearer_with = F.sum("size").over(one_by_one) - F.col("size") / 2 <= F.col("open")
-    none_of_them = F.struct((F.col("stretch") / F.col("stretches")).alias("order"), F.lit(None).alias("doc_id"), F.lit(None).alias("text_hash"))
+    none_of_them = F.struct((F.col("stretch") / F.col("stretches")).alias("order"), F.lit(None).alias("doc_id"), F.lit(None).alias("text_hash"), F.lit(None).alias("row"))
     return (
         last.withColumn("taken", nearer_with)
         .groupBy("source")
-        .agg(F.coalesce(F.max(F.when(F.col("taken"), F.struct("order", "doc_id", "text_hash"))), F.first(none_of_them)).alias("cut"))
+        .agg(F.coalesce(F.max(F.when(F.col("taken"), F.struct("order", "doc_id", "text_hash", "row"))), F.first(none_of_them)).alias("cut"))
     )
