@@ -257,6 +257,32 @@ def roc_points(
     return join_on(curve, area, keys)
 
 
+def roc_on_grid(long: DataFrame, by: Sequence[str], steps: int = 100) -> DataFrame:
+    """(by, class, roc): each group's ROC curve at score thresholds that are multiples of 1 / ``steps``.
+
+    ``long`` has the rows of :func:`one_vs_rest_long`. ``roc`` lists (threshold, fpr, tpr) from the origin down;
+    thresholds at which nothing changes are left out, so it has ``steps`` + 2 points at most, however many rows there
+    are. Rates are null where the class has no such rows.
+    """
+    keys = [*by, "class"]
+    step = F.floor(F.round(F.col("score") * steps, 6)).alias("_step")
+    counts = long.filter(F.col("score").isNotNull()).groupBy(*keys, step).agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
+    down = Window.partitionBy(*keys).orderBy(F.col("_step").desc())
+    whole = Window.partitionBy(*keys)
+
+    def rate(side: str) -> Column:
+        total = F.sum(side).over(whole)
+        return F.when(total > 0, F.sum(side).over(down) / total)
+
+    points = counts.select(*keys, (-F.col("_step")).alias("_order"), (F.col("_step") / steps).alias("threshold"), rate("n").alias("fpr"), rate("p").alias("tpr"))
+    listed = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_order", "threshold", "fpr", "tpr"))).alias("_points"))
+    first = F.col("_points")[0]
+    zero = [F.when(first[r].isNotNull(), F.lit(0.0)).alias(r) for r in ("fpr", "tpr")]
+    origin = F.array(F.struct(F.lit(float("inf")).alias("threshold"), *zero))
+    rest = F.transform("_points", lambda x: F.struct(x["threshold"].alias("threshold"), x["fpr"].alias("fpr"), x["tpr"].alias("tpr")))
+    return listed.select(*keys, F.concat(origin, rest).alias("roc"))
+
+
 def running_rates(
     df: DataFrame,
     by: Sequence[str],

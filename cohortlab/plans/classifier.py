@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab import spec
-from cohortlab.functions.columns import finite, monocyte_percent, score_columns
+from cohortlab.functions.columns import distinct_rows, finite, monocyte_percent, score_columns
 from cohortlab.operators.filters import cohort_eval, cutoff_any_class, keep_groups, with_prediction
 from cohortlab.operators.metrics import confusion_counts, ovr_auc, ovr_metrics, rate_columns, roc_points, running_rates, safe_ratio
 from cohortlab.operators.ordered import join_on
@@ -295,3 +295,33 @@ def retrain_and_compare(scored: DataFrame, adult_age: float = spec.ADULT_AGE, ro
         "model", "class", "n", "positives", "auc", "accuracy", "precision", "recall", "f1",
         F.lit(best).alias("rounds_kept"), F.lit(len(losses)).alias("rounds_run"), F.lit(loss).cast("double").alias("valid_logloss"),
     )
+
+
+def retrain_cross_validation(scored: DataFrame, folds: int = 5, adult_age: float = spec.ADULT_AGE, rounds: int = 100, seed: int = 42) -> DataFrame:
+    """Scores of every labelled child by a retrained model that never saw it (``p_<class>``), with its ``fold``.
+
+    The model of fold i is fitted on all other folds but the next one, whose log-loss stops it early; settings are
+    those of :func:`retrain_and_compare`. All models train in the same passes over the samples, so the number of
+    Spark jobs doesn't grow with the folds. Null, NaN and infinite inputs are missing. Needs three folds or more.
+    """
+    from cohortlab.operators import boosting
+    from cohortlab.plans.sampling import stratified_folds
+
+    if folds < 3:
+        raise ValueError("a fold to score, one to stop early by and one to fit on are needed")
+    feats = list(spec.FULL11)
+    raw = [f for f in feats if f != "Monocytes_percent"]
+    known = scored.filter(F.col("label").isin(*spec.CLASSES) & (finite("age") < adult_age))
+    rows = distinct_rows(known, "sample_id", ["label", *raw]).select(
+        "sample_id", "label", *[finite(f).alias(f) for f in raw], monocyte_percent().alias("Monocytes_percent")
+    )
+    rows = stratified_folds(rows, folds, seed).checkpoint()
+    number = F.create_map(*[F.lit(x) for pair in spec.CLASS_CODE.items() for x in pair])
+    fold = F.col("fold")
+    roles = {i: F.when(fold == i % folds + 1, "valid").when(fold != i, "train") for i in range(1, folds + 1)}
+    fitted = boosting.train_softmax_models(
+        rows.withColumn("_y", F.try_element_at(number, F.col("label"))), "sample_id", "_y", roles, feats, len(spec.CLASSES), rounds=rounds, seed=seed
+    )
+    trees = {i: model[0] for i, model in fitted.items()}
+    judged = boosting.predict_by_model(rows, trees, "fold", feats, spec.CLASSES, prefix="p_")
+    return judged.select("sample_id", "label", "fold", *[f"p_{c}" for c in spec.CLASSES])

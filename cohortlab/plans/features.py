@@ -93,14 +93,18 @@ def _components(row, features: Sequence[str], n_comp: int = 2) -> tuple[np.ndarr
 
 def pca_project(scored: DataFrame) -> DataFrame:
     """Coordinates on the two leading components of the median-filled, robust-scaled features."""
-    scaled = robust_scaled(scored.filter(F.col("label").isNotNull()), ["label"])
-    feats = list(spec.MODEL10)
-    row = covariance(scaled, feats).first()
+    return on_two_components(robust_scaled(scored.filter(F.col("label").isNotNull()), ["label"]), ["sample_id", "label"], spec.MODEL10)
+
+
+def on_two_components(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``keep`` with each row's coordinates on the two leading components of ``features`` and their explained shares."""
+    feats = list(features)
+    row = covariance(rows, feats).first()
     vecs, explained = _components(row, feats)
     centred = {f: F.col(f) - F.lit(row[f"mean_{f}"]) for f in feats}
     pcs = [sum((centred[f] * F.lit(float(vecs[i, k])) for i, f in enumerate(feats)), F.lit(0.0)) for k in range(2)]
-    return scaled.select(
-        "sample_id", "label", pcs[0].alias("pc1"), pcs[1].alias("pc2"),
+    return rows.select(
+        *keep, pcs[0].alias("pc1"), pcs[1].alias("pc2"),
         F.lit(float(explained[0])).alias("explained1"), F.lit(float(explained[1])).alias("explained2"),
     )
 

@@ -63,6 +63,13 @@ def split_stratified(scored: DataFrame, p: float = 0.8, seed: int = 42) -> DataF
     )
 
 
+def stratified_folds(rows: DataFrame, folds: int = 5, seed: int = 42, label: str = "label", key: str = "sample_id") -> DataFrame:
+    """``rows`` (one per ``key``) with a ``fold`` from 1 to ``folds``: each label's rows are dealt in hash order, so
+    its counts per fold differ by at most one and the order of the rows plays no part."""
+    dealt = _hash_positions(rows, [label], key, seed)
+    return dealt.withColumn("fold", (F.pmod(F.col("_pos") - 1, F.lit(folds)) + 1).cast("int")).drop("_pos")
+
+
 def cap_per_stratum(rows: DataFrame, by: Sequence[str] = ("label", "site"), k: int = 5, seed: int = 42, key: str = "sample_id") -> DataFrame:
     """At most ``k`` rows per stratum, uniformly by seed. ``row_number() <= k`` is planned as a
     group limit, so every map task forwards at most k rows per stratum."""

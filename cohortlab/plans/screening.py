@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import spec
-from cohortlab.functions.columns import rule_labels
+from cohortlab.functions.columns import distinct_rows, rule_labels
 from cohortlab.operators import outliers as od
 from cohortlab.operators import preprocess as pp
 from cohortlab.operators import trees
@@ -240,9 +240,10 @@ def predicted_class_outliers(scored: DataFrame, screen: Screen) -> DataFrame:
 
 def before_after_metrics(scored: DataFrame, screen: Screen, min_rows: int = spec.MIN_CLASS_ROWS) -> DataFrame:
     """Per group ('all' and sites with at least ``min_rows`` rows), stage (before / after
-    removing outliers) and class: rows, positives, AUC and the share of the group's rows kept."""
+    removing outliers) and class: rows, positives, AUC, the share of the group's rows kept and the
+    ROC curve at thresholds in hundredths."""
     from cohortlab.operators.filters import keep_groups
-    from cohortlab.operators.metrics import ovr_auc
+    from cohortlab.operators.metrics import auc_from_long, one_vs_rest_long, roc_on_grid
 
     rows = predicted_class_outliers(scored, screen)
     per_site = keep_groups(rows, ["site"], min_rows, strict=False)
@@ -250,16 +251,28 @@ def before_after_metrics(scored: DataFrame, screen: Screen, min_rows: int = spec
     staged = both.withColumn(
         "stage", F.explode(F.when(F.col("outlier"), F.array(F.lit("before"))).otherwise(F.array(F.lit("before"), F.lit("after"))))
     )
-    auc = ovr_auc(staged, ["site", "stage"])
+    scores = one_vs_rest_long(staged, ["site", "stage"])
+    auc = auc_from_long(scores, ["site", "stage"]).join(roc_on_grid(scores, ["site", "stage"]), ["site", "stage", "class"])
     sizes = staged.groupBy("site", "stage").agg(F.count(F.lit(1)).alias("rows"))
     before = sizes.filter(F.col("stage") == "before").select("site", F.col("rows").alias("_before"))
     sizes = sizes.join(before, "site").withColumn("retained", F.col("rows") / F.col("_before")).drop("_before")
-    return auc.join(sizes, ["site", "stage"]).select("site", "stage", "class", "rows", "positives", "negatives", "auc", "retained")
+    return auc.join(sizes, ["site", "stage"]).select("site", "stage", "class", "rows", "positives", "negatives", "auc", "retained", "roc")
+
+
+def pca_outlier_free(scored: DataFrame, screen: Screen) -> DataFrame:
+    """Coordinates on two principal components of the test rows (confidence split) that their own class's detectors
+    don't flag, median-filled and scaled like the detectors' training rows. A class without detectors flags nothing."""
+    tested = samples.confidence_split(scored).filter(F.col("role") == "test").select("sample_id", "label")
+    rows = screen.prepare(distinct_rows(scored, "sample_id", [*feat.RAW10, "WBC_G_L"]).join(tested, "sample_id"), "sample_id", ["label"])
+    rows = rows.checkpoint()  # read for the scores, the components and the result
+    flagged = od.score_rows(rows, screen.models, "sample_id", FEATURES).filter("outlier").select("sample_id", F.col("group").alias("label"))
+    kept = rows.join(flagged, ["sample_id", "label"], "left_anti").checkpoint()
+    return feat.on_two_components(kept, ["sample_id", "label"], FEATURES).select("sample_id", "label", "pc1", "pc2")
 
 
 def complete_rows(scored: DataFrame, features: Sequence[str] = spec.FULL11) -> DataFrame:
     """Distinct samples whose (unscaled) features are all present and finite, with their scores."""
-    from cohortlab.functions.columns import distinct_rows, finite, monocyte_percent, score_columns
+    from cohortlab.functions.columns import finite, monocyte_percent, score_columns
 
     raw = [f for f in features if f != "Monocytes_percent"]
     keep = ["site", "label", *score_columns().values()]

@@ -606,6 +606,12 @@ def before_after_metrics(spark: SparkSession, base: str) -> DataFrame:
     return screening.before_after_metrics(scored, screening.fit_screen(scored))
 
 
+def pca_outlier_free(spark: SparkSession, base: str) -> DataFrame:
+    """Two principal components of the held-out samples that the per-class detectors leave."""
+    scored = scored_samples(spark, base)
+    return screening.pca_outlier_free(scored, screening.fit_screen(scored))
+
+
 def tree_shap(spark: SparkSession, base: str) -> DataFrame:
     batch = distinct_rows(triage_batch(spark, base), "submission_id", triage_columns())
     return trees.shap_values(batch, tree_nodes(spark, base), "submission_id")
@@ -660,6 +666,11 @@ def retrain_and_compare(spark: SparkSession, base: str) -> DataFrame:
     return classifier.retrain_and_compare(scored_samples(spark, base))
 
 
+def retrain_cross_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every labelled child scored by a retrained model that was fitted without it."""
+    return classifier.retrain_cross_validation(scored_samples(spark, base))
+
+
 def bootstrap_replicates(spark: SparkSession, base: str) -> DataFrame:
     """Metrics of every bootstrap replicate per cohort, cutoff and class (2000 resamples)."""
     return evaluation.bootstrap_replicates(scored_samples(spark, base))

@@ -3,8 +3,11 @@ the numpy walk and as a compiled node table, and missing values take a learned s
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlab.plans.classifier import NODE_SCHEMA
+from cohortlab import spec
+from cohortlab.plans.classifier import NODE_SCHEMA, retrain_cross_validation
+from cohortlab.plans.sampling import stratified_folds
 from cohortlab.operators import boosting
 from cohortlab.operators import trees as tree_ops
 
@@ -31,3 +34,44 @@ def test_boosting_learns_and_node_table_scores_alike(spark):
     got = a[[f"s_{c}" for c in classes]].to_numpy()
     want = b[[f"p_{c}" for c in classes]].to_numpy()
     assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_cross_validated_scores_come_from_unseen_models(spark):
+    """Made-up children whose labels follow two labs; one of them is repeated, and an adult and a row without a label stay out."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(600):
+        labs = rng.normal(10, 2, size=len(spec.LAB9))
+        label = "APL" if labs[0] > 12 else "AML" if labs[1] > 10 else "ALL"
+        labs[rng.random(len(labs)) < 0.05] = np.nan
+        rows.append((f"k{i:03d}", label, float(rng.integers(0, 18)), *map(float, labs)))
+    rows += [rows[0], ("adult", "ALL", 18.0, *rows[0][3:]), ("unnamed", None, 3.0, *rows[0][3:])]
+    scored = spark.createDataFrame(rows, f"sample_id string, label string, age double, {', '.join(f'{lab} double' for lab in spec.LAB9)}")
+    found = retrain_cross_validation(scored, rounds=12).toPandas().set_index("sample_id")
+    assert len(found) == 600 and set(found["fold"]) == {1, 2, 3, 4, 5}
+    sizes = found.groupby(["label", "fold"]).size().unstack()
+    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    p = found[[f"p_{c}" for c in spec.CLASSES]].to_numpy()
+    assert p.min() >= 0 and p.sum(axis=1) == pytest.approx(1)
+    own = p[np.arange(len(p)), [spec.CLASSES.index(c) for c in found["label"]]]
+    shares = found["label"].map(found["label"].value_counts(normalize=True))
+    assert -np.log(own).mean() < -np.log(shares).mean() - 0.2
+    again = stratified_folds(scored.filter("age < 18 and label is not null").distinct().orderBy(F.rand(3)).select("sample_id", "label")).toPandas()
+    assert dict(zip(again["sample_id"], again["fold"])) == found["fold"].to_dict()
+
+
+def test_models_trained_together_equal_models_trained_alone(spark):
+    """Changing the rows that a model may not see changes nothing in it."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 2))
+    rows = [(f"k{i}", int(x[i, 0] > 0), i % 4, *map(float, x[i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, y int, part int, a double, b double")
+    part = F.col("part")
+    roles = {m: F.when(part == 3, "valid").when(part != m, "train") for m in (0, 1)}
+    fit = dict(rounds=4, depth=2, checkpoint_every=2)
+    together = boosting.train_softmax_models(df, "k", "y", roles, ["a", "b"], 2, **fit)
+    spoilt = df.withColumn("a", F.when(part == 0, 1000.0).otherwise(F.col("a")))
+    alone = boosting.train_softmax_models(spoilt, "k", "y", {0: roles[0]}, ["a", "b"], 2, **fit)
+    assert together[0][1] == pytest.approx(alone[0][1]) and together[0][2] == alone[0][2]
+    assert [t["split"] for t in together[0][0]] == [t["split"] for t in alone[0][0]]
+    assert [t["split"] for t in together[1][0]] != [t["split"] for t in alone[0][0]]

@@ -1,8 +1,10 @@
 """Reports over eight made-up samples whose figures are worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab import spec
+from cohortlab.operators import metrics
 from cohortlab.plans import classifier, profile, samples
 
 LABS = ", ".join(f"{lab} double" for lab in spec.LAB9)
@@ -154,3 +156,13 @@ def test_drift_alerts_need_a_wide_spread_or_a_far_mean(scored, spark):
     reference = spark.createDataFrame(rows, "class string, feature string, mean double, sd double, median double")
     found = by(profile.drift_alerts(scored, reference), "site", "class")
     assert {k: (r.mean_alert, r.sd_alert) for k, r in found.items()} == {("all", "AML"): (False, True), ("all", "APL"): (True, False)}
+
+
+def test_roc_curve_on_a_grid_holds_points_of_the_exact_curve(scored):
+    rows = scored.dropDuplicates(["sample_id"]).filter("label is not null and not isnan(p_ALL)")
+    grid = by(metrics.roc_on_grid(metrics.one_vs_rest_long(rows, ["site"]), ["site"]), "site", "class")
+    assert [tuple(p) for p in grid["x", "ALL"].roc] == [(float("inf"), 0, 0), (0.8, 0, 0.5), (0.5, 0.5, 0.5), (0.3, 0.5, 1), (0.2, 1, 1)]
+    assert [p.tpr for p in grid["x", "APL"].roc] == [None, None]
+    every = metrics.one_vs_rest_long(rows.withColumn("site", F.lit("all")), ["site"])
+    exact = {(r["class"], r.threshold, r.fpr, r.tpr) for r in metrics.roc_points(rows.withColumn("site", F.lit("all")), ["site"]).collect()}
+    assert {(r["class"], *p) for r in metrics.roc_on_grid(every, ["site"]).collect() for p in r.roc} == exact
