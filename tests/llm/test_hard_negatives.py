@@ -1,10 +1,12 @@
 """Hard negatives against comparing all rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from cohortlab.llm import queries
-from cohortlab.llm.hard_negatives import along_curve, curve_positions, hard_negatives, in_blocks, score_bounds, search
+from cohortlab.llm.hard_negatives import Windows, along_curve, curve_positions, hard_negatives, in_blocks, packed, score_bounds, search
 
 SCHEMA = "vec_id long, embedding array<double>, label int, score string, block string"
 
@@ -64,6 +66,20 @@ def test_most_blocks_of_clustered_vectors_are_never_read(spark, clustered, monke
     assert read < 0.3 * 30 * blocks.count()
 
 
+def test_a_window_keeps_no_more_rows_than_asked_for_over_many_blocks():
+    draw = np.random.default_rng(4)
+    x, ids = draw.integers(-9, 9, (400, 5)), draw.permutation(400)
+    windows = Windows(SimpleNamespace(ids=ids[:3], labels=["a"] * 3, vectors=packed(x[:3]), low=[0.0] * 5), 6, 30, 90)
+    for begin in range(0, 400, 20):
+        windows.look(np.arange(3), ids[begin : begin + 20], x[begin : begin + 20])
+        assert max(len(found) for found, _ in windows.found.values()) <= 6
+    got = windows.best()
+    for i in range(3):
+        scores = x @ x[i]
+        order = [j for j in np.lexsort((ids, -scores)) if j != i][:6]
+        assert got[got["anchor_id"] == ids[i]][["vec_id", "score"]].to_numpy().tolist() == [[ids[j], scores[j]] for j in order]
+
+
 def test_no_rows_and_no_negatives(spark, clustered):
     table = clustered[2]
     assert hard_negatives(table.limit(0), "vec_id % 50 = 0").count() == 0
