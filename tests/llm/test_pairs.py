@@ -117,6 +117,20 @@ def test_near_copies_among_many_texts_of_one_template(spark):
     assert len(set(found.values())) == 40
 
 
+def test_near_copies_on_a_template_that_have_no_rare_word(spark, monkeypatch):
+    draw = random.Random(6)
+    template, common = [f"t{i}" for i in range(200)], [f"c{i}" for i in range(400)]
+    texts = []
+    for _ in range(50):
+        own = draw.sample(common, 100)
+        texts += [template + own, template + [w if j % 4 else draw.choice(common) for j, w in enumerate(own)]]
+    docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    monkeypatch.setattr(near_duplicates, "ALIGNED_TEXTS", 20)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [found[n] for n in range(100)] == [n - n % 2 for n in range(100)]
+
+
 def test_profiles_never_rule_out_similar_texts():
     draw = random.Random(8)
     texts = []
