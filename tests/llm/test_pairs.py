@@ -131,6 +131,18 @@ def test_near_copies_on_a_template_that_have_no_rare_word(spark, monkeypatch):
     assert [found[n] for n in range(100)] == [n - n % 2 for n in range(100)]
 
 
+def test_only_links_between_classes_leave_a_group(spark):
+    texts = [" ".join("new" if j == i else f"w{j}" for j in range(60)) for i in range(60)] + [" ".join(f"other{j}" for j in range(60))]
+    profiles = near_duplicates.profiles(texts)
+    listed = [(n, str(n), n, text, 60, [7], profiles[n].tobytes()) for n, text in enumerate(texts)]
+    table = spark.createDataFrame(listed, "id long, copy string, first_id long, text string, words long, sketches array<long>, profile binary")
+    rows = table.select(table.first_id.alias("doc_id"), "copy", "text")
+    shared = table.selectExpr("id", "words", "explode(sketches) AS sketch")
+    classes = spark.createDataFrame([], "id long, component long")
+    links = near_duplicates.links_across_classes(rows, table.drop("text"), shared, classes, 0.8).collect()
+    assert len(links) == 59 and {n for link in links for n in link} == set(range(60))
+
+
 def test_profiles_never_rule_out_similar_texts():
     draw = random.Random(8)
     texts = []
