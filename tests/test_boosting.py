@@ -75,3 +75,17 @@ def test_models_trained_together_equal_models_trained_alone(spark):
     assert together[0][1] == pytest.approx(alone[0][1]) and together[0][2] == alone[0][2]
     assert [t["split"] for t in together[0][0]] == [t["split"] for t in alone[0][0]]
     assert [t["split"] for t in together[1][0]] != [t["split"] for t in alone[0][0]]
+
+
+def test_several_tasks_share_the_rows_of_a_small_table(spark, monkeypatch):
+    """Each level's sums come from many tasks; the trees are those that one task would grow."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 2))
+    rows = [(f"k{i}", int(x[i, 0] + x[i, 1] > 0), "train" if i % 4 else "valid", *map(float, x[i])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, y int, role string, a double, b double")
+    fit = dict(rounds=3, depth=3, checkpoint_every=2)
+    one = boosting.train_softmax(df, "k", "y", "role", ["a", "b"], 2, **fit)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    several = boosting.train_softmax(df, "k", "y", "role", ["a", "b"], 2, **fit)
+    assert [t["split"] for t in several[0]] == [t["split"] for t in one[0]]
+    assert several[1] == pytest.approx(one[1])
