fhir_flatten_observations: let small Bundle files share tasks

Symptom: Reading 18,739 small Bundle files took most of the query's time, half of its CPU time in Python, though no Bundle was broken.
Evidence: Spark counts each file as 4 MB at least, so the read had 4,685 tasks of about four files, and each task started the Python step that recovers broken Bundles.
Fix: Files under 256 KB now share tasks, and large files stay as planned. Entries become rows before the Python step, so only a bounded number of them waits in memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1997 -> 1161 s, shuffle 3.61 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11626 -> 5946 s, shuffle 21.93 -> 21.93 GB, spill 0.00 -> 0.00 GB, read 37.76 -> 37.76 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2501 -> 1142 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -19,6 +19,10 @@ from pyspark.sql.types import ArrayType, StringType
 
 from cohortlab.sources.fhir import strip_ref, text, utc_time
 
+#: Files below this many bytes share tasks. So many planned tasks of them become one: at under a sixteenth of
+#: what Spark counts for each file, they hold no more together than one task of large files.
+SMALL_FILE, PLANNED_TOGETHER = 256 * 1024, 16
+
 _ENTRIES = re.compile(r'"entry"\s*:\s*\[')
 _ENTRY = re.compile(r'\{\s*"(?:fullUrl|resource|search|request|response|link)"\s*:')
 
@@ -59,18 +63,34 @@ def resource_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.lit("ndjson").alias("format"), _file(), F.col("value").alias("text"), F.try_parse_json("value").alias("v"))
 
 
+def bundle_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows (file, value) for whole Bundle files; small files share tasks.
+
+    Spark plans a file as 4 MB at least, so tasks of small files hold next to nothing and cost more to
+    start than to run. Large files stay as planned.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    files = files.select(_file(), "value", F.col("_metadata.file_size").alias("size"))
+    small, large = files.filter(F.col("size") < SMALL_FILE), files.filter(F.col("size") >= SMALL_FILE)
+    tasks = max(1, small.rdd.getNumPartitions() // PLANNED_TOGETHER)
+    return small.coalesce(tasks).union(large).select("file", "value")
+
+
 def bundle_entries(spark: SparkSession, path: str) -> DataFrame:
     """Rows (format, file, text, v) for the entries of Bundle files; ``v`` is the entry's resource."""
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    files = files.select(_file(), "value", F.try_parse_json("value").alias("bundle"))
-    listed = F.try_variant_get("bundle", "$.entry", "array<variant>")
-    broken = _intact_entries(F.when(listed.isNull(), F.col("value")))
-    nothing = F.lit(None).cast("string")
+    listed = F.try_variant_get(F.try_parse_json("value"), "$.entry", "array<variant>")
+    nothing, no_entry = F.lit(None).cast("string"), F.lit(None).cast("variant")
+    # Entries are separate rows before Python sees them, as rows wait in memory for its answer.
+    parts = F.coalesce(
+        F.transform(listed, lambda e: F.struct(e.alias("entry"), nothing.alias("broken"))),
+        F.array(F.struct(no_entry.alias("entry"), F.col("value").alias("broken"))),
+    )
+    each = bundle_files(spark, path).select("file", F.explode(parts).alias("p")).select("file", "p.entry", "p.broken")
     entries = F.coalesce(
-        F.transform(listed, lambda e: F.struct(e.alias("entry"), nothing.alias("text"))),
-        F.transform(broken, lambda t: F.struct(F.try_parse_json(t).alias("entry"), t.alias("text"))),
+        F.transform(_intact_entries("broken"), lambda t: F.struct(F.try_parse_json(t).alias("entry"), t.alias("text"))),
+        F.array(F.struct("entry", nothing.alias("text"))),
     )
-    each = files.select("file", F.explode(entries).alias("e"))
+    each = each.select("file", F.explode(entries).alias("e"))
     resource = F.try_variant_get("e.entry", "$.resource", "variant")
     return each.select(F.lit("bundle").alias("format"), "file", F.coalesce("e.text", F.to_json("e.entry")).alias("text"), resource.alias("v"))
 

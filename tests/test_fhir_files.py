@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from cohortlab.sources.fhir_files import intact_entries, observations, read_exports
+from cohortlab.sources.fhir_files import SMALL_FILE, intact_entries, observations, read_exports
 
 PATIENT = {"resourceType": "Patient", "id": "p1", "meta": {"lastUpdated": "2020-03-01T12:00:00+02:00"}, "name": [{"family": "Müller, {x}"}]}
 RESULT = {
@@ -51,6 +51,32 @@ def test_one_bad_line_or_entry_never_loses_its_neighbours(spark, exports):
     assert "[1]" in texts and "not a Bundle" in texts and any('"id": o4"' in t and "o5" not in t for t in texts)
 
 
+def test_small_bundle_files_share_tasks_and_large_ones_do_not(spark, tmp_path):
+    for i in range(64):
+        (tmp_path / f"{i}.json").write_text(json.dumps({"entry": [{"resource": BARE | {"id": f"small{i}"}}]}))
+    for i in range(3):
+        (tmp_path / f"large{i}.json").write_text(json.dumps({"entry": [{"resource": BARE | {"id": f"large{i}", "note": "x" * SMALL_FILE}}]}))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # each file is planned as a task
+    try:
+        resources = read_exports(spark, bundles=str(tmp_path))[0]
+        assert resources.rdd.getNumPartitions() == 64 // 16 + 3
+        assert sorted(r.resource_id for r in resources.select("resource_id").collect()) == sorted([f"small{i}" for i in range(64)] + [f"large{i}" for i in range(3)])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_bundles_without_entries_and_with_odd_ones(spark, tmp_path):
+    # Made up for the test: no entries, no list of entries, an entry that is null and one that comes twice.
+    for name, entries in {"empty": [], "text": "none", "odd": [None, {"resource": BARE}, {"resource": BARE}, 7]}.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps({"entry": entries}))
+    resources, malformed = read_exports(spark, bundles=str(tmp_path))
+    assert [r.resource_id for r in resources.collect()] == ["o2", "o2"]
+    assert sorted((r.file.rsplit("/", 1)[1], r.text) for r in malformed.collect()) == [
+        ("odd.json", "7"), ("odd.json", "null"), ("text.json", '{"entry": "none"}'),
+    ]
+
+
 def test_observations_become_typed_rows(spark, exports):
     rows = {r.observation_id: r for r in observations(read_exports(spark, bundles=exports[1])[0]).collect()}
     assert tuple(rows["o1"]) == ("o1", "zMCV", " MCV ", datetime.datetime(2020, 3, 1, 10, 0, 0, 123456), 0.30000000000000004, "fl", "e1")
