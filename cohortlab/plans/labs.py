lab_ingest_quarantine: write the clean and quarantine tables straight from the source

Symptom: Every lab row was written to an intermediate table, which was then read twice to copy its rows into the clean and the quarantine table and a third time for the result.
Evidence: For 1,874,011 source rows, 7,440,382 rows were read, and the tables written took 232 MB, twice what the result holds.
Fix: A row's table depends only on its time and value, so the source is filtered before repeats are removed, and each table is written once. The result reads these two tables; the intermediate table is gone.
Effect: at 1 GB of input CPU 460 -> 366 s, shuffle 1.57 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.87 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1654 -> 1056 s, shuffle 9.41 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 26.65 -> 17.28 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 432 -> 359 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.68 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -134,6 +134,11 @@ def merged_lab_codes(labs: DataFrame) -> DataFrame:
     return coalesce_equivalents(wide_lab_codes(labs), pairs).select("encounter_id", *spec.LAB9)
 
 
+def rejected() -> Column:
+    """Lab rows without a time or a finite value, which belong in quarantine; never null."""
+    return F.col("effective_date").isNull() | finite("value").isNull()
+
+
 def quarantine_reasons(labs: DataFrame, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Rows once with the first quarantine reason (no_time, no_value, non_finite, late) or null,
     and the unit trimmed and lower-cased. Clean and late rows belong in the lab table."""

@@ -488,14 +488,12 @@ def fhir_validation_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lab_ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Lab rows with their quarantine reason; the quarantined rows and the clean lab table
-    (clean and late rows) are written as tables."""
-    rows = lab_ops.quarantine_reasons(lab_observations(spark, base))
-    path = write_side_table(spark, rows, "lab_ingest")
-    written = spark.read.parquet(path)
-    write_side_table(spark, written.filter(F.col("reason").isNotNull() & (F.col("reason") != "late")), "lab_quarantine")
-    write_side_table(spark, written.filter(F.col("reason").isNull() | (F.col("reason") == "late")), "lab_clean")
-    return written
+    """Lab rows with their quarantine reason, read from the two tables that are written: the
+    quarantined rows and the clean lab table (clean and late rows)."""
+    labs, rejected = lab_observations(spark, base), lab_ops.rejected()
+    quarantine = write_side_table(spark, lab_ops.quarantine_reasons(labs.filter(rejected)), "lab_quarantine")
+    clean = write_side_table(spark, lab_ops.quarantine_reasons(labs.filter(~rejected)), "lab_clean")
+    return spark.read.parquet(quarantine, clean)
 
 
 def fit_outlier_detectors(spark: SparkSession, base: str) -> DataFrame:

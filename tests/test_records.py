@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab import queries
 from cohortlab.operators import preprocess
 from cohortlab.plans import cohort, labs, sampling, sheets
 from cohortlab.sources import fhir
@@ -113,6 +114,19 @@ def test_late_and_broken_labs_are_named(spark):
     assert found == {"a": None, "b": "no_time", "c": "no_value", "d": "non_finite", "e": "late"}
 
 
+def test_ingested_labs_come_from_the_clean_and_the_quarantine_table(spark, tmp_path):
+    rows = [("a", day(1), 1.0), ("a", day(1), 1.0), ("b", None, None), ("c", day(1), None), ("d", day(1), float("-inf")), ("e", day(1), float("nan")), ("f", day(2), -0.0)]
+    df = spark.createDataFrame(rows, "observation_id string, effective_date timestamp, value double")
+    df = df.withColumns({"encounter_id": F.lit("e"), "code": F.lit(None).cast("string"), "unit": F.lit(None).cast("string"), "ingested_at": F.lit(day(9))})
+    df.write.parquet(str(tmp_path / "lab_observations.parquet"))
+    found = queries.lab_ingest_quarantine(spark, str(tmp_path))
+    table = F.regexp_extract(F.input_file_name(), "/(lab_[a-z]+)-[^/]*/[^/]*$", 1)
+    assert sorted(tuple(r) for r in found.select("observation_id", F.coalesce("reason", F.lit("")), table).collect()) == [
+        ("a", "late", "lab_clean"), ("b", "no_time", "lab_quarantine"), ("c", "no_value", "lab_quarantine"),
+        ("d", "non_finite", "lab_quarantine"), ("e", "non_finite", "lab_quarantine"), ("f", "", "lab_clean"),
+    ]
+
+
 def test_sheet_rows_and_coverage(spark):
     cells = [("f", "x", 1, 1, " Age ", "40"), ("f", "x", 1, 2, "odd", "?"), ("f", "x", 1, 3, "Age", "41"), ("f", "x", 2, 1, " Age ", "50")]
     df = spark.createDataFrame([*cells, cells[0]], "file_id string, site string, sheet_row long, col_no int, header string, cell string")
