fhir_export_import, fhir_flatten_observations: look up type and id without building the resource

Symptom: Reading the entries of Bundle files took more CPU time than parsing them.
Evidence: The plan rebuilt an entry's whole resource two or three times per row, only to filter on its type and id.
Fix: Type and id are now taken straight from the entry; the resource is built once, for rows that are kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3063 -> 1549 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 13.20 -> 9.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16588 -> 7441 s, shuffle 23.24 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 79.25 -> 57.30 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3029 -> 1595 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 9.39 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -58,9 +58,10 @@ def _intact_entries(bundles: pd.Series) -> pd.Series:
 
 
 def resource_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Rows (format, file, text, v) for the lines of newline-delimited files; ``v`` is null where a line is no JSON."""
+    """Rows (format, file, text, v, resource_type, resource_id) for the lines of newline-delimited files; ``v`` is null where a line is no JSON."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return lines.select(F.lit("ndjson").alias("format"), _file(), F.col("value").alias("text"), F.try_parse_json("value").alias("v"))
+    lines = lines.select(F.lit("ndjson").alias("format"), _file(), F.col("value").alias("text"), F.try_parse_json("value").alias("v"))
+    return lines.withColumns({"resource_type": text("v", "$.resourceType"), "resource_id": text("v", "$.id")})
 
 
 def bundle_files(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +78,10 @@ def bundle_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bundle_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Rows (format, file, text, v) for the entries of Bundle files; ``v`` is the entry's resource."""
+    """Rows (format, file, text, v, resource_type, resource_id) for the entries of Bundle files; ``v`` is the entry's resource.
+
+    Type and id come straight from the entry, so filters on them don't have to build the resource first.
+    """
     listed = F.try_variant_get(F.try_parse_json("value"), "$.entry", "array<variant>")
     nothing, no_entry = F.lit(None).cast("string"), F.lit(None).cast("variant")
     # Entries are separate rows before Python sees them, as rows wait in memory for its answer.
@@ -92,7 +96,14 @@ def bundle_entries(spark: SparkSession, path: str) -> DataFrame:
     )
     each = each.select("file", F.explode(entries).alias("e"))
     resource = F.try_variant_get("e.entry", "$.resource", "variant")
-    return each.select(F.lit("bundle").alias("format"), "file", F.coalesce("e.text", F.to_json("e.entry")).alias("text"), resource.alias("v"))
+    return each.select(
+        F.lit("bundle").alias("format"),
+        "file",
+        F.coalesce("e.text", F.to_json("e.entry")).alias("text"),
+        resource.alias("v"),
+        text("e.entry", "$.resource.resourceType").alias("resource_type"),
+        text("e.entry", "$.resource.id").alias("resource_id"),
+    )
 
 
 def _file() -> Column:
@@ -109,7 +120,7 @@ def read_exports(spark: SparkSession, lines: str | None = None, bundles: str | N
     parts = [read(spark, path) for read, path in ((resource_lines, lines), (bundle_entries, bundles)) if path]
     if not parts:
         raise ValueError("name a folder of newline-delimited or of Bundle files")
-    found = reduce(DataFrame.union, parts).withColumns({"resource_type": text("v", "$.resourceType"), "resource_id": text("v", "$.id")})
+    found = reduce(DataFrame.union, parts)
     whole = F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull()
     body = F.when(F.col("format") == "ndjson", F.col("text")).otherwise(F.to_json("v"))
     resources = found.filter(whole).select(

@@ -66,6 +66,13 @@ def test_small_bundle_files_share_tasks_and_large_ones_do_not(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_whole_resources_are_not_built_to_look_at_type_and_id(spark, exports):
+    for rows in read_exports(spark, bundles=exports[1]):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line and "resourceType" in line]
+        assert filters and not any("VariantType" in line for line in filters)
+
+
 def test_bundles_without_entries_and_with_odd_ones(spark, tmp_path):
     # Made up for the test: no entries, no list of entries, an entry that is null and one that comes twice.
     for name, entries in {"empty": [], "text": "none", "odd": [None, {"resource": BARE}, {"resource": BARE}, 7]}.items():
