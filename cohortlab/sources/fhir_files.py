fhir_export_import: parse the export files once for resources and malformed texts

Symptom: All export files were read and parsed twice, once to report malformed texts and once for the resources.
Evidence: Both results are planned from the files, so writing the report repeated the whole read.
Fix: read_exports can store the parsed rows in one table, from which both results are read; the import uses this. Other callers still read the files directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3063 -> 1549 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 13.20 -> 9.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 16588 -> 7441 s, shuffle 23.24 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 79.25 -> 57.30 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3029 -> 1595 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 9.39 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from cohortlab.sources.fhir import strip_ref, text, utc_time
+from cohortlab.storage import write_side_table
 
 #: Files below this many bytes share tasks. So many planned tasks of them become one: at under a sixteenth of
 #: what Spark counts for each file, they hold no more together than one task of large files.
@@ -110,22 +111,26 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def read_exports(spark: SparkSession, lines: str | None = None, bundles: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_exports(
+    spark: SparkSession, lines: str | None = None, bundles: str | None = None, store: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Resources (format, file, resource_type, resource_id, last_updated, body, v) and malformed texts (format, file, text).
 
     ``lines`` and ``bundles`` name folders or patterns of newline-delimited and of Bundle files; they are
     searched with their sub-folders. Repeated lines stay repeated. Type and id are those that the JSON
-    states, ``body`` is its content and ``v`` the same parsed.
+    states, ``body`` is its content and ``v`` the same parsed. Each result reads the files when it is used;
+    where both are wanted, ``store`` reads them once, into a table that serves both.
     """
     parts = [read(spark, path) for read, path in ((resource_lines, lines), (bundle_entries, bundles)) if path]
     if not parts:
         raise ValueError("name a folder of newline-delimited or of Bundle files")
-    found = reduce(DataFrame.union, parts)
     whole = F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull()
-    body = F.when(F.col("format") == "ndjson", F.col("text")).otherwise(F.to_json("v"))
-    resources = found.filter(whole).select(
-        "format", "file", "resource_type", "resource_id", utc_time("v", "$.meta.lastUpdated").alias("last_updated"), body.alias("body"), "v"
-    )
+    body = F.when(whole & (F.col("format") == "bundle"), F.to_json("v")).otherwise(F.col("text"))
+    updated = utc_time("v", "$.meta.lastUpdated")
+    found = reduce(DataFrame.union, parts).withColumns({"last_updated": updated, "text": body})
+    if store:
+        found = spark.read.parquet(write_side_table(spark, found.drop("v"), "export-texts")).withColumn("v", F.try_parse_json("text"))
+    resources = found.filter(whole).select("format", "file", "resource_type", "resource_id", "last_updated", F.col("text").alias("body"), "v")
     return resources, found.filter(~whole).select("format", "file", "text")
 
 

@@ -36,8 +36,9 @@ def exports(tmp_path):
     return str(lines), str(bundles)
 
 
-def test_one_bad_line_or_entry_never_loses_its_neighbours(spark, exports):
-    resources, malformed = read_exports(spark, *exports)
+@pytest.mark.parametrize("store", [False, True])
+def test_one_bad_line_or_entry_never_loses_its_neighbours(spark, exports, store):
+    resources, malformed = read_exports(spark, *exports, store=store)
     rows = resources.collect()
     assert sorted((r.format, r.resource_type, r.resource_id) for r in rows) == [
         *[("bundle", "Observation", o) for o in ("o1", "o2", "o3", "o5")], *[("ndjson", "Patient", "p1")] * 2,
@@ -51,6 +52,17 @@ def test_one_bad_line_or_entry_never_loses_its_neighbours(spark, exports):
     assert "[1]" in texts and "not a Bundle" in texts and any('"id": o4"' in t and "o5" not in t for t in texts)
 
 
+def test_stored_exports_are_not_read_again(spark, exports):
+    old = PATIENT | {"id": "p0", "meta": {"lastUpdated": "1500-01-01T00:00:00Z"}}
+    with open(f"{exports[0]}/old.ndjson", "w") as out:
+        out.write(json.dumps(old))
+    direct, stored = read_exports(spark, *exports), read_exports(spark, *exports, store=True)
+    for a, b in zip(direct, stored):
+        assert sorted(map(str, a.drop("v").collect())) == sorted(map(str, b.drop("v").collect()))
+        assert all("/export-texts-" in f for f in b.inputFiles())
+    assert sorted(map(str, observations(direct[0]).collect())) == sorted(map(str, observations(stored[0]).collect()))
+
+
 def test_small_bundle_files_share_tasks_and_large_ones_do_not(spark, tmp_path):
     for i in range(64):
         (tmp_path / f"{i}.json").write_text(json.dumps({"entry": [{"resource": BARE | {"id": f"small{i}"}}]}))
